@@ -80,8 +80,11 @@ def hero_ids(players: str | Column = "players") -> Column:
 
 
 def side_counts(players: str | Column = "players") -> tuple[Column, Column]:
-    """Radiant and Dire element counts of a players list; 0 and 0 when null."""
-    p = F.coalesce(F.col(players) if isinstance(players, str) else players, F.array())
-    radiant = F.size(F.filter(p, lambda x: x["player_slot"] < 128))
-    dire = F.size(F.filter(p, lambda x: x["player_slot"] >= 128))
+    """Radiant and Dire element counts of a players list; 0 and 0 when null.
+
+    Elements with a null slot count on neither side.
+    """
+    p = F.col(players) if isinstance(players, str) else players
+    radiant = F.coalesce(F.size(F.filter(p, lambda x: x["player_slot"] < 128)), F.lit(0))
+    dire = F.coalesce(F.size(F.filter(p, lambda x: x["player_slot"] >= 128)), F.lit(0))
     return radiant, dire
