@@ -91,10 +91,20 @@ def item_vectors(matches: DataFrame, items: DataFrame) -> tuple[DataFrame, int]:
     return out, positions.size
 
 
-def stat_vectors(matches: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Six-statistic feature arrays of player rows with all six non-null."""
+def stat_vectors(
+    matches: DataFrame, extra_columns: tuple[str, ...] = (), index_column: str | None = None
+) -> DataFrame:
+    """Six-statistic feature arrays of player rows with all six non-null.
+
+    ``extra_columns`` are match columns to carry; ``index_column`` names the
+    player's 0-based position in its list when given.
+    """
     players = unnest_players(
-        matches, ["player_slot", "hero_id"] + ROLE_STATS, ("match_id",) + tuple(extra_columns)
+        matches,
+        ["player_slot", "hero_id"] + ROLE_STATS,
+        ("match_id",) + tuple(extra_columns),
+        index_column=index_column,
     )
     kept = players.where(all_not_null(ROLE_STATS))
-    return kept.select("match_id", *extra_columns, "player_slot", "hero_id", stat_array(ROLE_STATS).alias("features"))
+    carried = list(extra_columns) + ([index_column] if index_column else [])
+    return kept.select("match_id", *carried, "player_slot", "hero_id", stat_array(ROLE_STATS).alias("features"))
