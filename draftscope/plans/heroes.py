@@ -123,3 +123,10 @@ select hero_id, count(*) as picks, count(distinct match_id) as matches,
 from p where hero_id is null or hero_id not in (select id from heroes)
 group by hero_id
 """
+
+
+STREAM_HERO_PICK_COUNTS_SQL = """
+select u.p.hero_id as hero_id, count(*) as picks
+from matches, unnest(players) as u(p)
+group by 1
+"""
