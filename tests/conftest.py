@@ -50,3 +50,16 @@ def tiny_dir() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="draftscope-test-")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(data_root(), "sf0.1")
