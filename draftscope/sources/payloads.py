@@ -181,10 +181,15 @@ def judge(payloads: DataFrame, endpoints: tuple[str, ...] = schemas.ENDPOINTS) -
     Each body is parsed only with its own endpoint's schema.
     """
     endpoint, body = F.col("endpoint"), F.col("body")
-    parsed_cols = {
-        name: F.when((endpoint == name) & ~_blank(body), FORMATS[name].parse(body)) for name in endpoints
-    }
-    staged = payloads.withColumns({f"_parsed_{n}": c for n, c in parsed_cols.items()})
+    parsed_cols = [
+        F.when((endpoint == name) & ~_blank(body), FORMATS[name].parse(body)).alias(f"_parsed_{name}")
+        for name in endpoints
+    ]
+    # The parses come out of a one-row generator.  Filters on the verdict
+    # (which reads each parse many times) then stop above the generator
+    # instead of being pushed below it with the parse inlined into every
+    # reference, so each body is parsed exactly once.
+    staged = payloads.select("*", F.inline(F.array(F.struct(*parsed_cols))))
     verdict = verdict_of(endpoint, body, {n: F.col(f"_parsed_{n}") for n in endpoints})
     return staged.withColumn("verdict", verdict)
 
