@@ -7,7 +7,7 @@ catalogue names afterwards, when both join sides are small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftscope.functions.expressions import pick_share
@@ -24,8 +24,13 @@ def pick_counts(players: DataFrame) -> DataFrame:
 
 
 def with_pick_share(counts: DataFrame) -> DataFrame:
-    """Adds ``percent`` of all picks; the total is a scalar subquery."""
-    total = counts.select(F.sum("picks")).scalar()
+    """Adds ``percent`` of all picks.
+
+    The total is a window sum over the per-hero counts, which hold one row
+    per distinct hero id; the player rows are scanned once and only that
+    small aggregate meets in one partition.
+    """
+    total = F.sum("picks").over(Window.partitionBy())
     return counts.withColumn("percent", pick_share("picks", total))
 
 
