@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from draftscope.functions.vectors import with_sparse_features
 from draftscope.operators.teams import in_train
+from draftscope.session import spread
 
 
 @dataclass
@@ -57,17 +58,11 @@ def split(examples: DataFrame, seed: int = 1234, train_percent: int = 70) -> tup
     return examples.where(side), examples.where(~side)
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Spreads a small, few-partition training set over the session's cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def evaluate(estimator, examples: DataFrame, size: int, seed: int = 1234) -> Evaluation:
     """Vectorises, splits, fits ``estimator`` on the training side and scores the rest."""
     vectors = with_sparse_features(examples, size)
     train, test = split(vectors, seed)
-    train = _spread(train.select("match_id", "label", "features")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(train.select("match_id", "label", "features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train = train.count()
         model = estimator.fit(train)

@@ -28,6 +28,7 @@ from draftscope.operators.catalog import join_names
 from draftscope.operators.examples import stat_vectors
 from draftscope.operators.players import is_winner
 from draftscope.schemas import ROLE_NAMES, ROLE_STATS
+from draftscope.session import spread
 
 GPM = ROLE_STATS.index("gold_per_min")
 
@@ -74,7 +75,7 @@ def fit_roles(
     if scale:
         scaler_model = StandardScaler(inputCol="features", outputCol="_scaled", withMean=False, withStd=True).fit(rows)
         data = scaler_model.transform(rows).drop("features").withColumnRenamed("_scaled", "features")
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode="random", featuresCol="features").fit(data)
         centers = [list(map(float, c)) for c in model.clusterCenters()]

@@ -71,3 +71,15 @@ def sorted_ids(df: DataFrame, column: str = "id", max_rows: int = MAX_DIMENSION_
     ids = df.select(column).where(F.col(column).isNotNull()).distinct()
     bounded_rows(ids, max_rows)
     return sorted(int(r[0]) for r in ids.collect())
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's cores when it has fewer partitions.
+
+    Used before caching the input of an iterative fit: a small table read
+    from one file would otherwise train in a single task on every
+    iteration.  Inputs with enough partitions are returned unchanged, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
