@@ -87,3 +87,19 @@ def test_scaled_and_winners_only_are_fixed_points(spark, small_dir):
         nearest = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(-1).argmin(1)
         assert (nearest == labels).all()
         assert min(Counter(labels).values()) > 0
+
+
+def test_one_cluster_per_hero_is_fixed_point(spark, small_dir):
+    heroes_df = tables.heroes(spark, small_dir)
+    k = heroes_df.count()
+    fit = C.fit_roles(C.clustered_rows(tables.matches(spark, small_dir)), k=k)
+    x, labels, centers, _ = _arrays(fit)
+    assert len(centers) == k
+    dist = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(-1)
+    assert (dist[np.arange(len(x)), labels] <= dist.min(1) + 1e-9).all()
+    for c in set(labels.tolist()):
+        assert np.allclose(x[labels == c].mean(0), centers[c], rtol=1e-6, atol=0)
+    report = C.role_shares(fit, heroes_df, by_name=False)
+    assert set(report.columns) == {"hero_id", "localized_name", "cluster", "percentage"}
+    gpm = [r.gold_per_min for r in fit.centers.orderBy("cluster").collect()]
+    assert gpm == sorted(gpm)
