@@ -52,8 +52,18 @@ class Evaluation:
         )
 
 
-def split(examples: DataFrame, seed: int = 1234, train_percent: int = 70) -> tuple[DataFrame, DataFrame]:
-    """``(train, test)`` by the seeded hash of ``match_id``."""
+def split(
+    examples: DataFrame, seed: int = 1234, train_percent: int = 70, by_match: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """``(train, test)`` by the seeded hash of ``match_id``.
+
+    ``by_match=False`` uses a seeded ``randomSplit`` per row instead, which
+    can put the two examples of one match on different sides and depends on
+    partitioning; it exists for comparison with per-row splitting.
+    """
+    if not by_match:
+        train, test = examples.randomSplit([train_percent / 100.0, 1 - train_percent / 100.0], seed)
+        return train, test
     side = in_train("match_id", seed, train_percent)
     return examples.where(side), examples.where(~side)
 

@@ -86,3 +86,31 @@ def match_split(matches: DataFrame, seed: int = 1234, train_percent: int = 70) -
 def in_train(match_id: str | Column = "match_id", seed: int = 1234, train_percent: int = 70) -> Column:
     """True when a match falls on the training side of the split."""
     return match_bucket(match_id, seed) < F.lit(train_percent)
+
+
+def pair_teams_per_row(matches: DataFrame) -> DataFrame:
+    """Winning and losing team of each decided row, without a shuffle.
+
+    For tables that already hold one row per match (for example the output
+    of :func:`draftscope.operators.matches.current_matches`): both teams are
+    filtered out of the nested players list of the row itself.  Rows with
+    players on one side only are dropped.  A match stored twice would give
+    two rows here, so use :func:`team_matchups` when copies may remain.
+    """
+    slim = matches.where(F.col("radiant_win").isNotNull()).select(
+        "match_id",
+        "radiant_win",
+        F.arrays_zip(F.col("players.hero_id").alias("hero_id"), F.col("players.player_slot").alias("player_slot")).alias("p"),
+    )
+
+    def team(won: bool) -> Column:
+        side = F.filter(
+            "p",
+            lambda x: x["player_slot"].isNotNull()
+            & x["hero_id"].isNotNull()
+            & ((F.col("radiant_win") == (x["player_slot"] < 128)) == F.lit(won)),
+        )
+        return F.array_sort(F.transform(side, lambda x: x["hero_id"]))
+
+    out = slim.select("match_id", team(True).alias("winner_team"), team(False).alias("loser_team"))
+    return out.where((F.size("winner_team") > 0) & (F.size("loser_team") > 0))

@@ -77,3 +77,26 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 
 def append_table(df: DataFrame, path: str) -> None:
     write_table(df, path, mode="append")
+
+
+def history_page_json(pages: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Decoded history pages back as ``{"result": {counters..., "matches": [...]}}``.
+
+    ``pages`` holds one row per page with ``payload_id`` and the four
+    counters; ``summaries`` one row per summary with ``payload_id``,
+    ``position`` and the summary fields.  Summaries are gathered per page in
+    position order; a page lists a bounded number of summaries.
+    """
+    fields = [f.name for f in schemas.HISTORY_SUMMARY]
+    listed = summaries.groupBy("payload_id").agg(
+        F.array_sort(F.collect_list(F.struct("position", *fields))).alias("_m")
+    )
+    joined = pages.join(listed, "payload_id", "left")
+    matches = F.coalesce(F.transform("_m", lambda s: F.struct(*[s[f].alias(f) for f in fields])), F.array())
+    result = F.struct(*[F.col(c) for c in schemas.HISTORY_COUNTERS], matches.alias("matches"))
+    return joined.select("payload_id", F.to_json(F.struct(result.alias("result")), _JSON_OPTIONS).alias("json"))
+
+
+def write_matchups_json(matchups: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Writes ``match_id``, ``winner_team`` and ``loser_team`` as JSON files."""
+    write_json(matchups.select("match_id", "winner_team", "loser_team"), path, mode)

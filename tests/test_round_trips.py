@@ -7,6 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from draftscope import schemas
+from draftscope.operators import matches as match_ops
+from draftscope.operators import teams as team_ops
 from draftscope.plans import exports, teams
 from draftscope.sinks import writers
 from draftscope.sources import json_files, payloads, tables
@@ -81,3 +83,28 @@ def test_matchups_written_as_json(spark, small_dir, scratch):
     writers.write_json(pairs, out)
     back = spark.read.schema(pairs.schema).json(out)
     assert back.exceptAll(pairs).count() == 0 and pairs.exceptAll(back).count() == 0
+
+
+def test_history_pages_round_trip(spark, small_dir):
+    judged = payloads.judge(tables.match_payloads(spark, small_dir).where("endpoint = 'history'"), ("history",))
+    pages = payloads.history_counters(judged)
+    summaries = payloads.decode_history_pages(judged)
+    encoded = writers.history_page_json(pages, summaries).select(
+        "payload_id", F.lit("history").alias("endpoint"), F.lit("skill=1").alias("request"),
+        F.current_timestamp().alias("fetched_at"), F.lit(200).alias("http_status"), F.col("json").alias("body"))
+    again = payloads.judge(encoded, ("history",))
+    assert again.where("verdict != 'valid'").count() == 0
+    cols = [c for c in summaries.columns if c != "skill"]
+    a = summaries.select(*cols)
+    b = payloads.decode_history_pages(again).select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_per_row_pairing_matches_pooled_on_unique_rows(spark, small_dir):
+    current = match_ops.current_matches(tables.matches(spark, small_dir))
+    pooled = team_ops.team_matchups(current)
+    per_row = team_ops.pair_teams_per_row(current)
+    assert per_row.exceptAll(pooled).count() == 0 and pooled.exceptAll(per_row).count() == 0
+    plan = per_row._jdf.queryExecution().executedPlan().toString()
+    # Only the de-duplication itself shuffles; the pairing adds no exchange.
+    assert plan.count("Exchange") == current._jdf.queryExecution().executedPlan().toString().count("Exchange")
