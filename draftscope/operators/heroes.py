@@ -193,3 +193,61 @@ def hero_vs_hero(matches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("games"),
         F.sum(F.col("won").cast("bigint")).alias("wins"),
     )
+
+
+def hero_synergy(matches: DataFrame) -> DataFrame:
+    """Games and wins of every unordered pair of heroes on the same side.
+
+    As in :func:`hero_vs_hero`, rows of a repeated match pool by
+    ``match_id`` into distinct (side, hero) sets first.  A pair counts once
+    per match; it wins when a side holding both heroes won.
+    """
+    players = unnest_players(matches, ["hero_id", "player_slot"], ("match_id", "radiant_win")).where(
+        F.col("radiant_win").isNotNull() & F.col("hero_id").isNotNull() & F.col("player_slot").isNotNull()
+    )
+    per_match = players.groupBy("match_id").agg(
+        F.collect_set(F.struct((F.col("player_slot") < 128).alias("radiant"), F.col("hero_id").alias("hero"))).alias(
+            "sides"
+        ),
+        F.bool_or("radiant_win").alias("radiant_won"),
+        F.bool_or(~F.col("radiant_win")).alias("dire_won"),
+    )
+    radiant = F.array_sort(F.transform(F.filter("sides", lambda s: s["radiant"]), lambda s: s["hero"]))
+    dire = F.array_sort(F.transform(F.filter("sides", lambda s: ~s["radiant"]), lambda s: s["hero"]))
+    staged = per_match.select("match_id", radiant.alias("r"), dire.alias("d"), "radiant_won", "dire_won")
+
+    def pairs(team: str, other: str, won: str, other_won: str, skip_shared: bool):
+        def partners(a):
+            keep = lambda b: (b > a) & ~(F.array_contains(other, a) & F.array_contains(other, b)) if skip_shared else b > a
+            return F.transform(
+                F.filter(team, keep),
+                lambda b: F.struct(
+                    a.alias("hero_id"),
+                    b.alias("partner_id"),
+                    (F.col(won) | (F.array_contains(other, a) & F.array_contains(other, b) & F.col(other_won))).alias("won"),
+                ),
+            )
+
+        return F.flatten(F.transform(team, partners))
+
+    # Pairs on Radiant, then pairs on Dire not already met on Radiant.
+    both = F.concat(pairs("r", "d", "radiant_won", "dire_won", False), pairs("d", "r", "dire_won", "radiant_won", True))
+    met = staged.select(F.inline(both))
+    agg = met.groupBy("hero_id", "partner_id").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum(F.col("won").cast("bigint")).alias("wins"),
+    )
+    return agg.withColumn("win_rate", F.col("wins") / F.col("games"))
+
+
+SECONDS_PER_DAY = 86400
+
+
+def daily_picks(matches: DataFrame) -> DataFrame:
+    """Picks per UTC start day and hero id, with the hero's share of that day's picks."""
+    players = unnest_players(matches, ["hero_id"], ("start_time",))
+    day = F.date_from_unix_date(F.floor(F.col("start_time") / F.lit(SECONDS_PER_DAY)).cast("int"))
+    counts = players.groupBy(day.alias("day"), "hero_id").agg(F.count(F.lit(1)).alias("picks"))
+    # One row per hero id seen that day meets in each day's window.
+    total = F.sum("picks").over(Window.partitionBy("day"))
+    return counts.withColumn("day_share", pick_share("picks", total))

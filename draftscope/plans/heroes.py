@@ -130,3 +130,42 @@ select u.p.hero_id as hero_id, count(*) as picks
 from matches, unnest(players) as u(p)
 group by 1
 """
+
+
+def hero_pair_synergy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games, wins and win rate of every pair of heroes on the same side."""
+    return ops.hero_synergy(tables.matches(spark, tables_dir))
+
+
+HERO_PAIR_SYNERGY_SQL = """
+with p as (
+  select match_id, radiant_win, u.p.hero_id as hero, u.p.player_slot < 128 as radiant
+  from matches, unnest(players) as u(p)
+  where radiant_win is not null and u.p.hero_id is not null and u.p.player_slot is not null),
+o as (select match_id, bool_or(radiant_win) as radiant_won, bool_or(not radiant_win) as dire_won
+      from p group by match_id),
+s as (select distinct match_id, hero, radiant from p),
+pairs as (
+  select a.match_id, a.hero as hero_id, b.hero as partner_id,
+         bool_or(case when a.radiant then o.radiant_won else o.dire_won end) as won
+  from s a join s b on a.match_id = b.match_id and a.radiant = b.radiant and a.hero < b.hero
+  join o on o.match_id = a.match_id
+  group by a.match_id, a.hero, b.hero)
+select hero_id, partner_id, count(*) as games, sum(case when won then 1 else 0 end)::bigint as wins,
+       sum(case when won then 1 else 0 end) / count(*) as win_rate
+from pairs group by hero_id, partner_id
+"""
+
+
+def daily_hero_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Picks per UTC start day and hero, with the share of that day's picks."""
+    return ops.daily_picks(tables.matches(spark, tables_dir)).select("day", "hero_id", "picks", "day_share")
+
+
+DAILY_HERO_PICKS_SQL = """
+with p as (
+  select (date '1970-01-01' + (start_time // 86400)::int) as day, u.p.hero_id as hero_id
+  from matches, unnest(players) as u(p)),
+c as (select day, hero_id, count(*) as picks from p group by 1, 2)
+select day, hero_id, picks, 100.0 * picks / sum(picks) over (partition by day) as day_share from c
+"""

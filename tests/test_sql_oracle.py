@@ -14,6 +14,8 @@ CASES = [
     (heroes, "hero_stat_profiles", False),
     (heroes, "hero_vs_hero_results", False),
     (heroes, "unknown_hero_picks", False),
+    (heroes, "hero_pair_synergy", False),
+    (heroes, "daily_hero_picks", False),
     (items, "item_usage_counts", False),
     (items, "item_win_rates", False),
     (matches, "match_players", False),
