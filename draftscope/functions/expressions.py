@@ -17,6 +17,20 @@ from draftscope import schemas
 DIRE_SLOT_START = 128
 
 
+def unary(fn):
+    """``fn`` as a one-argument lambda for Spark's higher-order functions.
+
+    PySpark picks the lambda form by counting parameters, so a closure that
+    binds extra values as default arguments must be wrapped before it is
+    passed to ``transform``, ``filter`` or ``forall``.
+    """
+
+    def one(e: Column) -> Column:
+        return fn(e)
+
+    return one
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from draftscope import schemas
-from draftscope.sources.payloads import _each, normalise
+from draftscope.functions.expressions import unary
+from draftscope.sources.payloads import normalise
 
 _BATCH_WIRE = schemas.spark_schema([schemas.array("matches", schemas.SEQUENCE_MATCH)], wire=True)
 
@@ -24,7 +25,7 @@ _BATCH_WIRE = schemas.spark_schema([schemas.array("matches", schemas.SEQUENCE_MA
 def scan_match_json(spark: SparkSession, path: str) -> DataFrame:
     """Match batch files as one row per batch with a normalised ``matches`` array."""
     raw = spark.read.schema(_BATCH_WIRE).json(path)
-    matches = F.transform("matches", _each(lambda m: normalise(schemas.SEQUENCE_MATCH, m)))
+    matches = F.transform("matches", unary(lambda m: normalise(schemas.SEQUENCE_MATCH, m)))
     return raw.select(matches.alias("matches"))
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftscope import schemas
-from draftscope.functions.expressions import whole_number_param
+from draftscope.functions.expressions import unary, whole_number_param
 from draftscope.schemas import ARRAY, BOOL, INT, LONG, STRUCT, Field
 
 NO_BODY = "no_body"
@@ -44,19 +44,6 @@ _INT_RANGE = (-2147483648.0, 2147483647.0)
 _LONG_RANGE = (-9223372036854775808.0, 9223372036854775807.0)
 
 
-def _each(fn):
-    """A one-argument lambda for Spark's higher-order functions.
-
-    PySpark picks the lambda form by counting parameters, so a closure over
-    the child fields must not show up as a second parameter.
-    """
-
-    def one(e: Column) -> Column:
-        return fn(e)
-
-    return one
-
-
 def _number_ok(c: Column, kind: str) -> Column:
     lo, hi = _INT_RANGE if kind == INT else _LONG_RANGE
     upper = (c <= F.lit(hi)) if kind == INT else (c < F.lit(hi))
@@ -73,7 +60,7 @@ def numbers_ok(fields: tuple[Field, ...] | list[Field], c: Column | None = None)
         elif f.kind == STRUCT:
             cond = cond & (v.isNull() | numbers_ok(f.children, v))
         elif f.kind == ARRAY:
-            cond = cond & F.coalesce(F.forall(v, _each(lambda e, ch=f.children: e.isNull() | numbers_ok(ch, e))), F.lit(True))
+            cond = cond & F.coalesce(F.forall(v, unary(lambda e, ch=f.children: e.isNull() | numbers_ok(ch, e))), F.lit(True))
     return cond
 
 
@@ -91,7 +78,7 @@ def required_ok(fields: tuple[Field, ...] | list[Field], c: Column | None = None
         elif f.kind == STRUCT:
             inner = required_ok(f.children, v)
         else:
-            inner = F.forall(v, _each(lambda e, ch=f.children: e.isNotNull() & required_ok(ch, e)))
+            inner = F.forall(v, unary(lambda e, ch=f.children: e.isNotNull() & required_ok(ch, e)))
         if f.required:
             cond = cond & v.isNotNull() & F.coalesce(inner, F.lit(False))
         else:
@@ -113,7 +100,7 @@ def normalise(fields: tuple[Field, ...] | list[Field], c: Column) -> Column:
         elif f.kind == STRUCT:
             parts.append(normalise(f.children, v).alias(f.name))
         else:
-            parts.append(F.transform(v, _each(lambda e, ch=f.children: normalise(ch, e))).alias(f.name))
+            parts.append(F.transform(v, unary(lambda e, ch=f.children: normalise(ch, e))).alias(f.name))
     return F.struct(*parts)
 
 

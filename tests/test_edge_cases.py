@@ -16,7 +16,7 @@ from draftscope.operators.catalog import Positions
 TS = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 CATALOGUE = [1, 2, 3, 5, 7, 113]
 
-# match id -> (radiant_win, [(slot, hero), ...])
+# Matches made up for the test: match id -> (radiant_win, [(slot, hero), ...]).
 FIXTURE = {
     2400000001: (True, [(0, 1), (1, 2), (128, 3), (129, 113)]),
     2400000002: (False, [(0, 1), (127, 3), (128, 2), (129, 5)]),
