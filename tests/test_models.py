@@ -72,3 +72,12 @@ def test_perceptrons_beat_floors(spark, large_dir):
 def test_item_forest_beats_floor(spark, large_dir):
     r = predictions.predict_by_items(tables.matches(spark, large_dir), tables.item_catalog(spark, large_dir)).test_error().first()
     assert r.n_train >= 10_000 and r.test_error < 0.40
+
+
+def test_team_vector_counts_sum_to_team_size(spark, odd_dir):
+    m, h = tables.matches(spark, odd_dir), tables.heroes(spark, odd_dir)
+    listed = {r.id for r in h.collect()}
+    teams_ = {(r.match_id, r.label): sum(1 for x in r.herolist if x in listed)
+              for r in teams.teams_by_outcome(spark, odd_dir).collect()}
+    vectors = {(r.match_id, r.label): sum(r.values) for r in E.team_vectors(m, h)[0].collect()}
+    assert vectors == teams_
