@@ -52,8 +52,12 @@ class Positions:
     catalogue ids.  ``size`` is the vector length.
     """
 
+    # The positions become a literal map inside the plan, so the catalogue
+    # must stay small; hero and item catalogues hold a few hundred ids.
+    MAX_IDS = 10_000
+
     def __init__(self, catalog: DataFrame, leading: Sequence[int] = ()):
-        ids = [i for i in sorted_ids(catalog) if i not in set(leading)]
+        ids = [i for i in sorted_ids(catalog, max_rows=self.MAX_IDS) if i not in set(leading)]
         self.ids: list[int] = list(leading) + ids
         self.size: int = len(self.ids)
         pairs = []

@@ -251,3 +251,19 @@ def daily_picks(matches: DataFrame) -> DataFrame:
     # One row per hero id seen that day meets in each day's window.
     total = F.sum("picks").over(Window.partitionBy("day"))
     return counts.withColumn("day_share", pick_share("picks", total))
+
+
+def account_hero_pool(matches: DataFrame) -> DataFrame:
+    """Games and wins per public account and hero over decided player rows.
+
+    Private profiles (and null accounts) are left out.  The grouping key is
+    the pair, so a prolific account spreads over as many groups as heroes
+    it played, and partial aggregation combines its rows before the shuffle.
+    """
+    players = decided_players(
+        unnest_players(matches, ["account_id", "hero_id", "player_slot"], ("match_id", "radiant_win"))
+    ).where(F.col("account_id").isNotNull() & (F.col("account_id") != F.lit(PRIVATE_ACCOUNT_ID)))
+    return players.groupBy("account_id", "hero_id").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum(F.col("won").cast("bigint")).alias("wins"),
+    )

@@ -169,3 +169,18 @@ with p as (
 c as (select day, hero_id, count(*) as picks from p group by 1, 2)
 select day, hero_id, picks, 100.0 * picks / sum(picks) over (partition by day) as day_share from c
 """
+
+
+def player_hero_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games and wins of every public account on every hero it played."""
+    return ops.account_hero_pool(tables.matches(spark, tables_dir))
+
+
+PLAYER_HERO_POOL_SQL = """
+select u.p.account_id as account_id, u.p.hero_id as hero_id, count(*) as games,
+       sum(case when radiant_win = (u.p.player_slot < 128) then 1 else 0 end)::bigint as wins
+from matches, unnest(players) as u(p)
+where radiant_win is not null and u.p.player_slot is not null
+  and u.p.account_id is not null and u.p.account_id <> 4294967295
+group by 1, 2
+"""

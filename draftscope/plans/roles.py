@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from draftscope.operators import clustering as ops
-from draftscope.session import bounded_rows
+from draftscope.session import bounded_rows, new_work_dir
 from draftscope.sinks.writers import write_csv_report
 from draftscope.sources import tables
 
@@ -78,3 +78,12 @@ def player_role_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clustered player row with its role."""
     rows = ops.clustered_rows(tables.matches(spark, tables_dir))
     return ops.role_assignments(ops.fit_roles(rows))
+
+
+def write_roles_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the role report as one CSV file with a header and reads it back."""
+    path = new_work_dir(spark, "hero_roles_csv")
+    find_hero_roles(tables.matches(spark, tables_dir), tables.heroes(spark, tables_dir), report_csv=path)
+    return spark.read.option("header", True).schema(
+        "hero_id bigint, localized_name string, predicted_role string, percentage int"
+    ).csv(path)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from draftscope.operators import examples, teams
+from draftscope.session import new_work_dir
+from draftscope.sinks import writers
 from draftscope.sources import tables
 
 
@@ -162,3 +164,11 @@ from matches, unnest(players) as u(p)
 where u.p.kills is not null and u.p.assists is not null and u.p.deaths is not null
   and u.p.gold_per_min is not null and u.p.last_hits is not null and u.p.xp_per_min is not null
 """
+
+
+def write_matchups_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the team pairings as JSON files and reads them back."""
+    path = new_work_dir(spark, "team_matchups_json")
+    pairs = teams.team_matchups(tables.matches(spark, tables_dir))
+    writers.write_matchups_json(pairs, path)
+    return spark.read.schema(pairs.schema).json(path)

@@ -175,7 +175,7 @@ def judge(payloads: DataFrame, endpoints: tuple[str, ...] = schemas.ENDPOINTS) -
     # The parses come out of a one-row generator.  Filters on the verdict
     # (which reads each parse many times) then stop above the generator
     # instead of being pushed below it with the parse inlined into every
-    # reference, so each body is parsed exactly once.
+    # use, so each body is parsed exactly once.
     staged = payloads.select("*", F.inline(F.array(F.struct(*parsed_cols))))
     verdict = verdict_of(endpoint, body, {n: F.col(f"_parsed_{n}") for n in endpoints})
     return staged.withColumn("verdict", verdict)
@@ -321,9 +321,13 @@ def ingest_history_pages(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quality_report(payloads: DataFrame) -> DataFrame:
     """Payload counts, distinct bodies and fetch window per endpoint and verdict."""
     judged = judge(payloads)
+    # Bodies run to hundreds of kilobytes; distinct bodies are counted on
+    # their SHA-256 digest and length so only 36 bytes per body cross the
+    # shuffle.
+    body_key = F.when(F.col("body").isNotNull(), F.struct(F.sha2("body", 256), F.length("body")))
     return judged.groupBy("endpoint", "verdict").agg(
         F.count(F.lit(1)).alias("payloads"),
-        F.countDistinct("body").alias("distinct_bodies"),
+        F.countDistinct(body_key).alias("distinct_bodies"),
         F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"),
     )

@@ -1,4 +1,4 @@
-"""Plain-Python restatements of some jobs, used as brute-force references.
+"""Plain-Python restatements of some jobs, used as brute-force versions to compare with.
 
 They run on small collected inputs inside the tests only.
 """
@@ -31,10 +31,6 @@ class Corrupt(Exception):
     pass
 
 
-class Missing(Exception):
-    pass
-
-
 def _num(v, kind):
     if v is None:
         return None

@@ -1,4 +1,4 @@
-"""Payload validation and decoding against a plain-Python reference and hand-made bodies."""
+"""Payload validation and decoding against a plain-Python validator and hand-made bodies."""
 
 from __future__ import annotations
 

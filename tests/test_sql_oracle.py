@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from draftscope.plans import heroes, items, matches, payloads, teams
+from draftscope.plans import heroes, items, matches, payloads, steps, teams
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -16,6 +16,8 @@ CASES = [
     (heroes, "unknown_hero_picks", False),
     (heroes, "hero_pair_synergy", False),
     (heroes, "daily_hero_picks", False),
+    (heroes, "player_hero_pool", False),
+    (matches, "league_match_summary", False),
     (items, "item_usage_counts", False),
     (items, "item_win_rates", False),
     (matches, "match_players", False),
@@ -32,6 +34,12 @@ CASES = [
     (teams, "item_count_vectors", False),
     (teams, "stat_vectors", False),
     (payloads, "ingest_ability_upgrades", False),
+    (steps, "count_by_hero", False),
+    (steps, "join_hero_names", False),
+    (steps, "top_heroes", True),
+    (steps, "filter_radiant_wins", False),
+    (steps, "pair_teams", False),
+    (steps, "label_examples", False),
 ]
 
 
@@ -47,6 +55,15 @@ def test_matches_sql_odd(spark, odd_dir, module, name, ordered):
     assert_same(df, duck(odd_dir), getattr(module, name.upper() + "_SQL"), ordered=ordered)
 
 
+def test_mirror_union_equals_labelled_pairs(spark, odd_dir):
+    a, b = steps.mirror_union(spark, odd_dir), steps.label_examples(spark, odd_dir)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_pick_share_step(spark, small_dir):
+    assert_same(steps.pick_share_step(spark, small_dir), duck(small_dir), steps.PICK_SHARE_SQL)
+
+
 def test_pick_share_sums_to_100(spark, small_dir):
     total = heroes.hero_pick_counts(spark, small_dir).agg({"percent": "sum"}).first()[0]
     assert abs(total - 100.0) < 1e-9
