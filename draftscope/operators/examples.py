@@ -12,6 +12,7 @@ from draftscope.operators.items import EMPTY_SLOT, slot_array, slot_counts
 from draftscope.operators.players import decided_players, unnest_players
 from draftscope.operators.teams import hero_counts_by_outcome, pair_counts
 from draftscope.schemas import ITEM_SLOTS, ROLE_STATS
+from draftscope.session import spread
 
 
 def _positioned(entries, positions: Positions):
@@ -75,7 +76,11 @@ def item_vectors(matches: DataFrame, items: DataFrame) -> tuple[DataFrame, int]:
     examples and the vector size I + 1.
     """
     positions = Positions(items, leading=[EMPTY_SLOT])
-    players = decided_players(unnest_players(matches, ["player_slot"] + ITEM_SLOTS, ("match_id", "radiant_win")))
+    # The per-row array work dominates, so a few-partition input is spread
+    # over the cores first (a no-op for inputs with enough partitions).
+    players = decided_players(
+        unnest_players(spread(matches), ["player_slot"] + ITEM_SLOTS, ("match_id", "radiant_win"))
+    )
     entries = F.transform(
         slot_counts(slot_array()), lambda e: F.struct(positions.of(e["item_id"]).alias("pos"), e["n"].alias("n"))
     )
