@@ -4,15 +4,15 @@ Examples carry ``match_id``, ``label`` and a sparse ``features`` vector.
 They are split by a seeded hash of ``match_id`` (see
 :func:`draftscope.operators.teams.in_train`), so both examples of a match
 land on the same side and the split does not depend on partitioning.
-Training input is persisted for the iterative solvers and released after
-the fit; scoring and metrics stay lazy DataFrame plans.
+Training input is checkpointed to the shared checkpoint folder and cached
+for the iterative solvers, and released from the cache after the fit;
+scoring and metrics stay lazy DataFrame plans.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     NaiveBayes,
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from draftscope.functions.vectors import with_sparse_features
 from draftscope.operators.teams import in_train
-from draftscope.session import spread
+from draftscope.session import durable, spread
 
 
 @dataclass
@@ -72,7 +72,7 @@ def evaluate(estimator, examples: DataFrame, size: int, seed: int = 1234) -> Eva
     """Vectorises, splits, fits ``estimator`` on the training side and scores the rest."""
     vectors = with_sparse_features(examples, size)
     train, test = split(vectors, seed)
-    train = spread(train.select("match_id", "label", "features")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = durable(spread(train.select("match_id", "label", "features")))
     try:
         n_train = train.count()
         model = estimator.fit(train)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, StandardScalerModel
 from pyspark.sql import DataFrame
@@ -28,7 +27,7 @@ from draftscope.operators.catalog import join_names
 from draftscope.operators.examples import stat_vectors
 from draftscope.operators.players import is_winner
 from draftscope.schemas import ROLE_NAMES, ROLE_STATS
-from draftscope.session import spread
+from draftscope.session import durable, spread
 
 GPM = ROLE_STATS.index("gold_per_min")
 
@@ -75,7 +74,7 @@ def fit_roles(
     if scale:
         scaler_model = StandardScaler(inputCol="features", outputCol="_scaled", withMean=False, withStd=True).fit(rows)
         data = scaler_model.transform(rows).drop("features").withColumnRenamed("_scaled", "features")
-    data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
+    data = durable(spread(data))
     try:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode="random", featuresCol="features").fit(data)
         centers = [list(map(float, c)) for c in model.clusterCenters()]
