@@ -35,7 +35,7 @@ def export_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Sequence-page matches and details documents come from the landed
     tables; history pages from the valid history payloads, re-encoded from
-    their decoded counters and summaries.
+    their parsed bodies.
     """
     sequence = writers.sequence_match_json(tables.matches(spark, tables_dir)).select(
         F.lit("sequence").alias("endpoint"), F.col("match_id").alias("key"), "json"
@@ -45,7 +45,7 @@ def export_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     payloads = tables.match_payloads(spark, tables_dir).where(F.col("endpoint") == "history")
     judged = P.judge(payloads, ("history",))
-    history = writers.history_page_json(P.history_counters(judged), P.decode_history_pages(judged)).select(
+    history = writers.history_page_json(judged).select(
         F.lit("history").alias("endpoint"), F.col("payload_id").alias("key"), "json"
     )
     return sequence.unionByName(details).unionByName(history)

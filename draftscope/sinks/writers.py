@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftscope import schemas
+from draftscope.sources.payloads import VALID, normalise
 
 # Keep nulls out of the JSON text whatever the session default is.
 _JSON_OPTIONS = {"ignoreNullFields": "true"}
@@ -79,22 +80,16 @@ def append_table(df: DataFrame, path: str) -> None:
     write_table(df, path, mode="append")
 
 
-def history_page_json(pages: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Decoded history pages back as ``{"result": {counters..., "matches": [...]}}``.
+def history_page_json(judged: DataFrame) -> DataFrame:
+    """Valid history pages re-encoded as ``{"result": {counters..., "matches": [...]}}``.
 
-    ``pages`` holds one row per page with ``payload_id`` and the four
-    counters; ``summaries`` one row per summary with ``payload_id``,
-    ``position`` and the summary fields.  Summaries are gathered per page in
-    position order; a page lists a bounded number of summaries.
+    ``judged`` is the output of :func:`draftscope.sources.payloads.judge`
+    for history payloads.  Each page is encoded from its own parsed body,
+    numbers as JSON integers, so no join or shuffle is needed.
     """
-    fields = [f.name for f in schemas.HISTORY_SUMMARY]
-    listed = summaries.groupBy("payload_id").agg(
-        F.array_sort(F.collect_list(F.struct("position", *fields))).alias("_m")
-    )
-    joined = pages.join(listed, "payload_id", "left")
-    matches = F.coalesce(F.transform("_m", lambda s: F.struct(*[s[f].alias(f) for f in fields])), F.array())
-    result = F.struct(*[F.col(c) for c in schemas.HISTORY_COUNTERS], matches.alias("matches"))
-    return joined.select("payload_id", F.to_json(F.struct(result.alias("result")), _JSON_OPTIONS).alias("json"))
+    valid = judged.where((F.col("endpoint") == "history") & (F.col("verdict") == VALID))
+    result = normalise(schemas.HISTORY_ENVELOPE[0].children, F.col("_parsed_history.result"))
+    return valid.select("payload_id", F.to_json(F.struct(result.alias("result")), _JSON_OPTIONS).alias("json"))
 
 
 def write_matchups_json(matchups: DataFrame, path: str, mode: str = "errorifexists") -> None:

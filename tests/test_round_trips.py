@@ -87,9 +87,8 @@ def test_matchups_written_as_json(spark, small_dir, scratch):
 
 def test_history_pages_round_trip(spark, small_dir):
     judged = payloads.judge(tables.match_payloads(spark, small_dir).where("endpoint = 'history'"), ("history",))
-    pages = payloads.history_counters(judged)
     summaries = payloads.decode_history_pages(judged)
-    encoded = writers.history_page_json(pages, summaries).select(
+    encoded = writers.history_page_json(judged).select(
         "payload_id", F.lit("history").alias("endpoint"), F.lit("skill=1").alias("request"),
         F.current_timestamp().alias("fetched_at"), F.lit(200).alias("http_status"), F.col("json").alias("body"))
     again = payloads.judge(encoded, ("history",))
