@@ -13,10 +13,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from draftscope.plans import exports, heroes, items, matches, payloads, predictions, roles, teams
+from draftscope.plans import exports, heroes, items, matches, payloads, predictions, roles, steps, teams
 from draftscope.streaming import jobs as streams
 
-QUERY_MODULES = (heroes, items, matches, teams, payloads, exports, roles, predictions, streams)
+QUERY_MODULES = (heroes, items, matches, teams, payloads, exports, roles, predictions, steps, streams)
 
 
 def _queries() -> dict:
