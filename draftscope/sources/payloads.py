@@ -162,28 +162,32 @@ def verdict_of(endpoint: Column, body: Column, parsed: dict[str, Column]) -> Col
     return v.otherwise(F.lit(VALID))
 
 
-def judge(payloads: DataFrame, endpoints: tuple[str, ...] = schemas.ENDPOINTS) -> DataFrame:
+def judge(payloads: DataFrame, endpoints: tuple[str, ...] = schemas.ENDPOINTS, barrier: bool = True) -> DataFrame:
     """Adds ``verdict`` and the parsed body ``_parsed_<endpoint>`` for each format.
 
-    Each body is parsed only with its own endpoint's schema.
+    Each body is parsed only with its own endpoint's schema.  With
+    ``barrier`` the parses come out of a one-row generator: filters on the
+    verdict (which reads each parse many times) then stop above the
+    generator instead of being pushed below it with the parse inlined into
+    every use, so each body is parsed exactly once.  Callers that never
+    filter on the verdict can drop the barrier and save its copy.
     """
     endpoint, body = F.col("endpoint"), F.col("body")
     parsed_cols = [
         F.when((endpoint == name) & ~_blank(body), FORMATS[name].parse(body)).alias(f"_parsed_{name}")
         for name in endpoints
     ]
-    # The parses come out of a one-row generator.  Filters on the verdict
-    # (which reads each parse many times) then stop above the generator
-    # instead of being pushed below it with the parse inlined into every
-    # use, so each body is parsed exactly once.
-    staged = payloads.select("*", F.inline(F.array(F.struct(*parsed_cols))))
+    if barrier:
+        staged = payloads.select("*", F.inline(F.array(F.struct(*parsed_cols))))
+    else:
+        staged = payloads.select("*", *parsed_cols)
     verdict = verdict_of(endpoint, body, {n: F.col(f"_parsed_{n}") for n in endpoints})
     return staged.withColumn("verdict", verdict)
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
     """``(payload_id, endpoint, verdict)`` for every stored response."""
-    return judge(payloads).select("payload_id", "endpoint", "verdict")
+    return judge(payloads, barrier=False).select("payload_id", "endpoint", "verdict")
 
 
 def rejected(judged: DataFrame) -> DataFrame:
@@ -320,7 +324,7 @@ def ingest_history_pages(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def quality_report(payloads: DataFrame) -> DataFrame:
     """Payload counts, distinct bodies and fetch window per endpoint and verdict."""
-    judged = judge(payloads)
+    judged = judge(payloads, barrier=False)
     # Bodies run to hundreds of kilobytes; distinct bodies are counted on
     # their SHA-256 digest and length so only 36 bytes per body cross the
     # shuffle.

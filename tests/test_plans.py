@@ -57,3 +57,9 @@ def test_one_sided_check_does_not_shuffle(spark, tiny_dir):
 def test_payload_filter_reaches_scan(spark, tiny_dir):
     text = _formatted(payloads.ingest_sequence_pages(spark, tiny_dir))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(endpoint,sequence\)", text)
+
+
+def test_validation_parses_each_format_once(spark, tiny_dir):
+    plan = _plan(payloads.validate_payloads(spark, tiny_dir))
+    assert plan.count("from_json") == 3
+    assert _plan(payloads.payload_quality_report(spark, tiny_dir)).count("from_json") == 3
