@@ -19,13 +19,18 @@ from draftscope import schemas
 from draftscope.functions.expressions import unary
 from draftscope.sources.payloads import normalise
 
-_BATCH_WIRE = schemas.spark_schema([schemas.array("matches", schemas.SEQUENCE_MATCH)], wire=True)
+_BATCH_WIRE = schemas.spark_schema(schemas.SEQUENCE_ENVELOPE, wire=True)
 
 
 def scan_match_json(spark: SparkSession, path: str) -> DataFrame:
-    """Match batch files as one row per batch with a normalised ``matches`` array."""
+    """Match batch files as one row per batch with a normalised ``matches`` array.
+
+    A line may hold the bare ``{"matches": [...]}`` shape or a whole page
+    ``{"result": {"status": ..., "matches": [...]}}``; both give the same rows.
+    """
     raw = spark.read.schema(_BATCH_WIRE).json(path)
-    matches = F.transform("matches", unary(lambda m: normalise(schemas.SEQUENCE_MATCH, m)))
+    chosen = F.coalesce(F.col("result.matches"), F.col("matches"))
+    matches = F.transform(chosen, unary(lambda m: normalise(schemas.SEQUENCE_MATCH, m)))
     return raw.select(matches.alias("matches"))
 
 

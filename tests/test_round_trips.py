@@ -63,6 +63,10 @@ def test_match_json_files(spark, small_dir, scratch):
     back = json_files.unnest_matches(json_files.scan_match_json(spark, out))
     want = m.select(*schemas.MATCH_COLUMN_NAMES, "players")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    wrapped = os.path.join(scratch, "pages")
+    batches.select(F.to_json(F.struct(F.struct(F.lit(1).alias("status"), "matches").alias("result"))).alias("j")).write.text(wrapped)
+    back_pages = json_files.unnest_matches(json_files.scan_match_json(spark, wrapped))
+    assert back_pages.exceptAll(want).count() == 0 and want.exceptAll(back_pages).count() == 0
     pq = os.path.join(scratch, "batches_parquet")
     batches.select("matches").write.parquet(pq)
     assert json_files.unnest_matches(json_files.scan_match_parquet(spark, pq)).count() == m.count()
