@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, StandardScalerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftscope.functions.expressions import rounded_percentage
@@ -49,7 +49,21 @@ def clustered_rows(matches: DataFrame, winners_only: bool = False) -> DataFrame:
     rows = stat_vectors(matches, extra_columns=("ingested_at", "radiant_win"), index_column="player_index")
     if winners_only:
         rows = rows.where(F.coalesce(is_winner(), F.lit(False)))
-    return rows.withColumn("features", dense_vector("features"))
+    return rows.withColumn("stats", F.col("features")).withColumn("features", dense_vector("features"))
+
+
+# Up to this many centres, rows are assigned by an explicit distance
+# expression, which sends exact ties to the earlier (lower) renamed cluster.
+EXACT_TIES_UP_TO = 10
+
+
+def nearest_center(stats: Column, centers: list[list[float]], scale: list[float] | None = None) -> Column:
+    """0-based number of the nearest centre (squared Euclidean), ties to the lower number."""
+    dims = len(centers[0])
+    x = [stats[i] / F.lit(scale[i]) if scale else stats[i] for i in range(dims)]
+    dists = [sum(((x[i] - F.lit(c[i])) * (x[i] - F.lit(c[i])) for i in range(dims)), F.lit(0.0)) for c in centers]
+    arr = F.array(*dists)
+    return (F.array_position(arr, F.array_min(arr)) - F.lit(1)).cast("int")
 
 
 def fit_roles(
@@ -74,7 +88,9 @@ def fit_roles(
     if scale:
         scaler_model = StandardScaler(inputCol="features", outputCol="_scaled", withMean=False, withStd=True).fit(rows)
         data = scaler_model.transform(rows).drop("features").withColumnRenamed("_scaled", "features")
-    data = durable(spread(data))
+    # The fit reads only the vectors; the layout of the cached rows is kept
+    # as it was, since the random start depends on it.
+    data = durable(spread(data.drop("stats")))
     try:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode="random", featuresCol="features").fit(data)
         centers = [list(map(float, c)) for c in model.clusterCenters()]
@@ -96,7 +112,13 @@ def fit_roles(
     # Assignment is a deterministic function of the centres, so the assigned
     # rows are recomputed from the source on use instead of being cached.
     scored = scaler_model.transform(rows).drop("features").withColumnRenamed("_scaled", "features") if scale else rows
-    assigned = model.transform(scored).withColumn("cluster", F.element_at(mapping, F.col("prediction"))).drop("prediction")
+    if k <= EXACT_TIES_UP_TO:
+        renamed = [centers[old] for old in order]
+        std = [float(v) for v in scaler_model.std] if scale else None
+        assigned = scored.withColumn("cluster", nearest_center(F.col("stats"), renamed, std))
+        sizes = {r["cluster"]: r["size"] for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size")).collect()}
+    else:
+        assigned = model.transform(scored).withColumn("cluster", F.element_at(mapping, F.col("prediction"))).drop("prediction")
     center_rows = []
     for new, old in enumerate(order):
         center_rows.append((names[new], new, int(sizes.get(new, 0)), *centers[old]))
