@@ -169,3 +169,23 @@ def test_hero_vs_hero_with_shared_hero(fixture_matches):
     assert got[(1, 999)] == (1, 1)
     assert got[(999, 1)] == (1, 0)
     assert (1, 1) not in got
+
+
+def test_same_side_pairs(fixture_matches):
+    got = {(r.hero_id, r.partner_id): (r.games, r.wins) for r in heroes.hero_synergy(fixture_matches).collect()}
+    # A: Radiant (1, 2) won, Dire (3, 113) lost.  B: Radiant (1, 3) lost, Dire (2, 5) won.
+    # C: Radiant (1, 5) won, Dire (1, 999) lost.  D: hero 2 twice makes no pair.  F: undecided.
+    assert got == {
+        (1, 2): (1, 1), (3, 113): (1, 0), (1, 3): (1, 0), (2, 5): (1, 1), (1, 5): (1, 1), (1, 999): (1, 0),
+    }
+
+
+def test_daily_picks_split_at_utc_midnight(spark):
+    rows = []
+    for match_id, start in ((2400000020, 86400 * 20000 - 1), (2400000021, 86400 * 20000)):
+        r = _row(match_id, True, [(0, 1), (128, 2)])
+        r["start_time"] = start
+        rows.append(r)
+    got = sorted((str(r.day), r.hero_id, r.picks, r.day_share)
+                 for r in heroes.daily_picks(spark.createDataFrame(rows, schemas.MATCHES_SCHEMA)).collect())
+    assert got == [("2024-10-03", 1, 1, 50.0), ("2024-10-03", 2, 1, 50.0), ("2024-10-04", 1, 1, 50.0), ("2024-10-04", 2, 1, 50.0)]
