@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from draftscope import schemas
+from draftscope.operators import matches as match_ops
 from draftscope.plans import payloads as Q
 from draftscope.sources import payloads as P
 from draftscope.sources import tables
@@ -147,3 +148,21 @@ def test_history_skill_and_counters(spark, small_dir):
     names = dict(enumerate(schemas.SKILL_LEVELS))
     for skill, label in labels.items():
         assert label == names.get(skill)
+
+
+def test_upsert_tie_breaks(spark):
+    ts = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    # Made-up versions of match 2400000000, all at the same time.
+    table_row = {c: 0 for c in schemas.MATCH_COLUMN_NAMES}
+    table_row.update(match_id=2400000000, radiant_win=True, duration=1, players=[], ingested_at=ts)
+    current = spark.createDataFrame([table_row], schemas.MATCHES_SCHEMA)
+    pages = [
+        (5, "sequence", "x=1", ts, 200, json.dumps({"matches": [_match(duration=2)]})),
+        (7, "sequence", "x=1", ts, 200, json.dumps({"matches": [_match(duration=4), _match(duration=3)]})),
+    ]
+    decoded, _ = P.ingest_sequence_pages(spark.createDataFrame(pages, schemas.PAYLOADS_SCHEMA))
+    merged = match_ops.upsert(current, decoded).first()
+    assert (merged.source, merged.duration) == ("payloads", 4)
+    later = dict(table_row, ingested_at=ts + dt.timedelta(seconds=1), duration=9)
+    merged = match_ops.upsert(spark.createDataFrame([later], schemas.MATCHES_SCHEMA), decoded).first()
+    assert (merged.source, merged.duration) == ("matches", 9)
