@@ -19,6 +19,7 @@ text; a repeated row is encoded like the first.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -227,20 +228,27 @@ def _encoded(docs: DataFrame, vocabulary: str | None, schema: str, columns) -> D
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(shared.value)
-        for batch in batches:
-            texts = batch.column(1)
-            sizes = batch.column(2).to_pylist()
-            first = size = 0
-            for i in range(len(sizes) + 1):
-                if i == len(sizes) or size and size + sizes[i] > 4 * hashed_words.SLICE_BYTES:
-                    if i > first:
-                        rows = [columns(*row) for row in encoder.encode(texts[first:i].to_pylist())]
-                        yield pa.RecordBatch.from_arrays(
-                            [batch.column(0)[first:i], *(pa.array(c) for c in zip(*rows))], names=names
-                        )
-                    first, size = i, 0
-                if i < len(sizes):
-                    size += sizes[i]
+        gc.disable()  # the cache holds millions of objects and no cycles; scanning it takes longer than filling it
+        try:
+            for batch in batches:
+                yield from encode_batch(encoder, batch)
+        finally:
+            gc.enable()
+
+    def encode_batch(encoder: TextEncoder, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        texts = batch.column(1)
+        sizes = batch.column(2).to_pylist()
+        first = size = 0
+        for i in range(len(sizes) + 1):
+            if i == len(sizes) or size and size + sizes[i] > 4 * hashed_words.SLICE_BYTES:
+                if i > first:
+                    rows = [columns(*row) for row in encoder.encode(texts[first:i].to_pylist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0)[first:i], *(pa.array(c) for c in zip(*rows))], names=names
+                    )
+                first, size = i, 0
+            if i < len(sizes):
+                size += sizes[i]
 
     names = [part.split()[0] for part in schema.split(", ")]
     text = F.coalesce(F.col("text"), F.lit(""))

@@ -172,6 +172,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def with_unique_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` without the lines that earlier documents hold; ``n_chars``, where present, follows the text."""
+    cleaned = drop_repeated_lines(docs)
+    new = {"text": F.col("result.text"), "n_chars": F.length("result.text").cast("long")}
+    return cleaned.select([new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
+
+
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its lines, how many it loses, and a digest of what stays."""
     cleaned = drop_repeated_lines(read_table(spark, tables_dir, "documents"))

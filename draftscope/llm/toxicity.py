@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,6 +167,29 @@ def _logistic(z: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -z))
 
 
+def _judged(texts: list[bytes], model: SentenceModel, threshold: float) -> tuple[np.ndarray, list[list[dict]]]:
+    """The score of each text and its sentences that reach ``threshold``."""
+    scores, offending = np.zeros(len(texts)), [[] for _ in texts]
+    for first, last in hashed_words.slices(texts):
+        w = hashed_words.words(texts[first:last])
+        if not w.start.size or model.intercept == -np.inf:
+            continue
+        starts = np.flatnonzero(np.concatenate([[True], w.sentence[1:] != w.sentence[:-1]]))
+        z = np.add.reduceat(model.weights[w.features].sum(axis=1, dtype=np.float64), starts) + model.intercept
+        text = w.text[starts]
+        scores[first:last] = -np.expm1(np.bincount(text, -np.logaddexp(0, z), minlength=last - first))
+        p = _logistic(z)
+        hits = np.flatnonzero(p >= threshold)
+        if hits.size:
+            points = np.cumsum((w.data & 0xC0) != 0x80)
+            ends = np.append(starts[1:], w.start.size) - 1
+            base = points[w.offsets[text[hits]] - 1]
+            begin, end = points[w.start[starts[hits]] - 1] - base, points[w.end[ends[hits]] - 1] - base
+            for i, a, b, q in zip(first + text[hits], begin, end, p[hits]):
+                offending[i].append({"start": int(a), "end": int(b), "score": float(q)})
+    return np.clip(scores, 0.0, 1.0), offending
+
+
 def score(texts: DataFrame, model: SentenceModel, threshold: float = 0.5) -> DataFrame:
     """``doc_id``, ``score``, ``predicted`` and the offending sentences.
 
@@ -174,41 +198,15 @@ def score(texts: DataFrame, model: SentenceModel, threshold: float = 0.5) -> Dat
     last word of the sentence.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
+    spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            data = batch.column(1).to_pylist()
-            scores, offending = np.zeros(len(data)), [[] for _ in data]
-            for first, last in hashed_words.slices(data):
-                w = hashed_words.words(data[first:last])
-                if not w.start.size or model.intercept == -np.inf:
-                    continue
-                starts = np.flatnonzero(np.concatenate([[True], w.sentence[1:] != w.sentence[:-1]]))
-                z = np.add.reduceat(model.weights[w.features].sum(axis=1, dtype=np.float64), starts) + model.intercept
-                text = w.text[starts]
-                scores[first:last] = -np.expm1(np.bincount(text, -np.logaddexp(0, z), minlength=last - first))
-                p = _logistic(z)
-                hits = np.flatnonzero(p >= threshold)
-                if hits.size:
-                    points = np.cumsum((w.data & 0xC0) != 0x80)
-                    ends = np.append(starts[1:], w.start.size) - 1
-                    base = points[w.offsets[text[hits]] - 1]
-                    spans = zip(
-                        first + text[hits],
-                        points[w.start[starts[hits]] - 1] - base,
-                        points[w.end[ends[hits]] - 1] - base,
-                        p[hits],
-                    )
-                    for i, a, b, q in spans:
-                        offending[i].append({"start": int(a), "end": int(b), "score": float(q)})
-            scores = np.clip(scores, 0.0, 1.0)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0),
-                pa.array(scores),
-                pa.array((scores >= 0.5).astype(np.int32)),
-                pa.array(offending, type=pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))),
-            ], names=["doc_id", "score", "predicted", "offending"])
+            scores, offending = _judged(batch.column(1).to_pylist(), shared.value, threshold)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array(offending, spans)],
+                names=["doc_id", "score", "predicted", "offending"],
+            )
 
     return texts.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -216,6 +214,16 @@ def score(texts: DataFrame, model: SentenceModel, threshold: float = 0.5) -> Dat
     ).mapInArrow(scored, SCORED)
 
 
+def without_toxic(docs: DataFrame, model: SentenceModel) -> DataFrame:
+    """The rows of ``docs`` whose text scores below one half, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def probability(texts: pd.Series) -> pd.Series:
+        return pd.Series(_judged([(text or "").encode() for text in texts], shared.value, 2.0)[0])
+
+    return docs.where(F.pandas_udf(probability, "double")(docs["text"]) < 0.5)
+
+
 def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every document, learning from four fifths of the labelled ones.
 
