@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftscope.session import checkpoint_root
 from draftscope.sources.tables import read_table
 
 MIN_KEY = 10
@@ -124,6 +125,7 @@ def _segments(numbers, once, again) -> Iterator[pa.RecordBatch]:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``keys``: the lines each document has to give up."""
+    checkpoint_root(docs.sparkSession)  # names the shared folder before the first checkpoint
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     shared = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs))
 
@@ -143,9 +145,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 )
 
     held = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(suspects, "doc_id long, key binary")
-    first = held.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    # Written out, the repeated lines are an input like any other, and Spark can split the join at a very common line.
+    first = (
+        held.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first < last").select("key", "first").checkpoint()
+    )
     return (
-        held.join(first.select("key", "first"), "key").where("doc_id > first")
+        held.join(first, "key").where("doc_id > first")
         .groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     )
 
