@@ -50,7 +50,7 @@ class DomainModel:
 
     def posteriors(self, features: np.ndarray) -> np.ndarray:
         z = np.column_stack([(features - self.mean) / self.scale, np.ones(len(features))]) @ self.weights
-        p = np.exp(z - z.max(axis=1, keepdims=True))
+        p = np.exp(z - z.max(axis=1, keepdims=True, initial=-np.inf))
         return p / p.sum(axis=1, keepdims=True)
 
 

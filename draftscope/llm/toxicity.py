@@ -1,7 +1,8 @@
 """Toxicity of whole texts by multiple-instance learning over sentences.
 
-A text is a bag of sentences.  Each sentence gets a probability from a
-logistic model over hashed words; the text's probability is their noisy-or,
+A text is a bag of sentences.  Each sentence with a telling word gets a
+probability from a logistic model over hashed words, any other has none, so
+that long clean texts stay clean; the text's probability is their noisy-or,
 ``1 - prod(1 - p)``: one toxic sentence makes a toxic text.  The sentence
 model is trained from labels of whole texts only, and then names the
 sentences that offend.
@@ -138,18 +139,18 @@ def _descend(text, sentence, features, y, rounds, rate, decay) -> SentenceModel:
     chosen = _telling(text, features, y)
     column = np.full(size, chosen.size, dtype=np.int32)
     column[chosen] = np.arange(chosen.size)
-    starts = np.flatnonzero(np.concatenate([[True], sentence[1:] != sentence[:-1]]))
-    text_of = text[starts]
-    place, kind = np.nonzero(column[features] < chosen.size)
-    entry = column[features[place, kind]]
-    place = sentence[place]
+    word, kind = np.nonzero(column[features] < chosen.size)
+    entry = column[features[word, kind]]
+    # Only sentences with a telling word take part.
+    _, first_word, place = np.unique(sentence[word], return_index=True, return_inverse=True)
+    text_of = text[word[first_word]]
     # The intercept is fitted like a weight; both classes weigh the same.
     theta = np.zeros(chosen.size + 1)
-    theta[-1] = -6.0
+    theta[-1] = -4.0
     balance = np.where(y > 0, 0.5 / y.sum(), 0.5 / (1 - y).sum())
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
-        z = np.bincount(place, theta[entry], minlength=starts.size) + theta[-1]
+        z = np.bincount(place, theta[entry], minlength=text_of.size) + theta[-1]
         clean = np.exp(np.bincount(text_of, -np.logaddexp(0, z), minlength=y.size))
         pull = np.where(y > 0, -clean / np.maximum(1 - clean, 1e-9), 1.0) * balance
         by_sentence = pull[text_of] * _logistic(z)
@@ -175,7 +176,8 @@ def _judged(texts: list[bytes], model: SentenceModel, threshold: float) -> tuple
         if not w.start.size or model.intercept == -np.inf:
             continue
         starts = np.flatnonzero(np.concatenate([[True], w.sentence[1:] != w.sentence[:-1]]))
-        z = np.add.reduceat(model.weights[w.features].sum(axis=1, dtype=np.float64), starts) + model.intercept
+        z = np.add.reduceat(model.weights[w.features].sum(axis=1, dtype=np.float64), starts)
+        z = np.where(z != 0, z + model.intercept, -np.inf)
         text = w.text[starts]
         scores[first:last] = -np.expm1(np.bincount(text, -np.logaddexp(0, z), minlength=last - first))
         p = _logistic(z)
@@ -187,7 +189,7 @@ def _judged(texts: list[bytes], model: SentenceModel, threshold: float) -> tuple
             begin, end = points[w.start[starts[hits]] - 1] - base, points[w.end[ends[hits]] - 1] - base
             for i, a, b, q in zip(first + text[hits], begin, end, p[hits]):
                 offending[i].append({"start": int(a), "end": int(b), "score": float(q)})
-    return np.clip(scores, 0.0, 1.0), offending
+    return np.clip(scores, 0.0, 1.0) + 0.0, offending  # no negative zeros
 
 
 def score(texts: DataFrame, model: SentenceModel, threshold: float = 0.5) -> DataFrame:
