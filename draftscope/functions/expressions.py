@@ -85,8 +85,7 @@ def whole_number_param(query: str | Column, name: str) -> Column:
     raw = F.regexp_extract(_col(query), rf"(?:^|&){name}=([^&]*)", 1)
     as_double = raw.try_cast("double")
     ok = (
-        as_double.isNotNull()
-        & ~F.isnan(as_double)
+        F.regexp_like(raw, F.lit(r"^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$"))
         & (F.abs(as_double) <= F.lit(2147483647.0))
         & ((as_double % F.lit(1.0)) == F.lit(0.0))
     )

@@ -2,8 +2,7 @@
 
 Hero and item catalogues are small, fixed dimensions.  Names are attached
 after aggregation, when both sides are small; vector positions come from
-the sorted catalogue ids, which are collected once (size-checked) and
-inlined into the plan as a literal map.
+the sorted catalogue ids, which are collected once and inlined into the plan as a literal map.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftscope.session import dimension, sorted_ids
+from draftscope.session import sorted_ids
 
 
 def join_names(
@@ -26,23 +25,22 @@ def join_names(
     """Attaches catalogue ``columns`` to ``df`` on ``df[key] = catalog.id``.
 
     ``inner`` drops ids missing from the catalogue; ``left`` keeps them
-    with null names.  The catalogue side is broadcast when its size check
-    passes.
+    with null names.
     """
     dim = catalog.select(F.col("id").alias(key), *columns)
-    return df.join(dimension(dim), on=key, how=how)
+    return df.join(dim, on=key, how=how)
 
 
 def keep_listed(df: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is a catalogue id (semi join)."""
     ids = catalog.select(F.col("id").alias(key))
-    return df.join(dimension(ids), on=key, how="left_semi")
+    return df.join(ids, on=key, how="left_semi")
 
 
 def drop_listed(df: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is null or not a catalogue id (anti join)."""
     ids = catalog.select(F.col("id").alias(key))
-    return df.join(dimension(ids), on=key, how="left_anti")
+    return df.join(ids, on=key, how="left_anti")
 
 
 class Positions:
@@ -52,12 +50,8 @@ class Positions:
     catalogue ids.  ``size`` is the vector length.
     """
 
-    # The positions become a literal map inside the plan, so the catalogue
-    # must stay small; hero and item catalogues hold a few hundred ids.
-    MAX_IDS = 10_000
-
     def __init__(self, catalog: DataFrame, leading: Sequence[int] = ()):
-        ids = [i for i in sorted_ids(catalog, max_rows=self.MAX_IDS) if i not in set(leading)]
+        ids = [i for i in sorted_ids(catalog) if i not in set(leading)]
         self.ids: list[int] = list(leading) + ids
         self.size: int = len(self.ids)
         pairs = []

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from draftscope.functions.vectors import with_sparse_features
 from draftscope.operators.teams import in_train
-from draftscope.session import durable, spread
+from draftscope.session import durable, settled
 
 
 @dataclass
@@ -72,7 +72,7 @@ def evaluate(estimator, examples: DataFrame, size: int, seed: int = 1234) -> Eva
     """Vectorises, splits, fits ``estimator`` on the training side and scores the rest."""
     vectors = with_sparse_features(examples, size)
     train, test = split(vectors, seed)
-    train = durable(spread(train.select("match_id", "label", "features")))
+    train = durable(settled(train.select("match_id", "label", "features"), "match_id", "label"))
     try:
         n_train = train.count()
         model = estimator.fit(train)

@@ -16,8 +16,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, StandardScalerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ from draftscope.operators.catalog import join_names
 from draftscope.operators.examples import stat_vectors
 from draftscope.operators.players import is_winner
 from draftscope.schemas import ROLE_NAMES, ROLE_STATS
-from draftscope.session import durable, spread
+from draftscope.session import durable, settled
 
 GPM = ROLE_STATS.index("gold_per_min")
 
@@ -52,18 +55,20 @@ def clustered_rows(matches: DataFrame, winners_only: bool = False) -> DataFrame:
     return rows.withColumn("stats", F.col("features")).withColumn("features", dense_vector("features"))
 
 
-# Up to this many centres, rows are assigned by an explicit distance
-# expression, which sends exact ties to the earlier (lower) renamed cluster.
-EXACT_TIES_UP_TO = 10
+def nearest_center(stats: Column, centers: list[list[float]], factors: list[float] | None = None) -> Column:
+    """0-based number of the nearest centre (squared Euclidean), ties to the lower number.
 
+    ``factors`` multiply the statistics first.
+    """
+    points = np.array(centers)
+    scale = np.ones(points.shape[1]) if factors is None else np.array(factors)
+
+    def nearest(rows: pd.Series) -> pd.Series:
+        x = np.stack(rows.to_numpy()) * scale if len(rows) else np.zeros((0, len(scale)))
+        distance = sum((x[:, i, None] - points[:, i]) ** 2 for i in range(len(scale)))
+        return pd.Series(distance.argmin(axis=1).astype(np.int32))
 
-def nearest_center(stats: Column, centers: list[list[float]], scale: list[float] | None = None) -> Column:
-    """0-based number of the nearest centre (squared Euclidean), ties to the lower number."""
-    dims = len(centers[0])
-    x = [stats[i] / F.lit(scale[i]) if scale else stats[i] for i in range(dims)]
-    dists = [sum(((x[i] - F.lit(c[i])) * (x[i] - F.lit(c[i])) for i in range(dims)), F.lit(0.0)) for c in centers]
-    arr = F.array(*dists)
-    return (F.array_position(arr, F.array_min(arr)) - F.lit(1)).cast("int")
+    return F.pandas_udf(nearest, "int")(stats)
 
 
 def fit_roles(
@@ -88,40 +93,27 @@ def fit_roles(
     if scale:
         scaler_model = StandardScaler(inputCol="features", outputCol="_scaled", withMean=False, withStd=True).fit(rows)
         data = scaler_model.transform(rows).drop("features").withColumnRenamed("_scaled", "features")
-    # The fit reads only the vectors; the layout of the cached rows is kept
-    # as it was, since the random start depends on it.
-    data = durable(spread(data.drop("stats")))
+    # The fit reads only the vectors.
+    data = durable(settled(data, "match_id", "ingested_at", "player_index").select("features"))
     try:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode="random", featuresCol="features").fit(data)
-        centers = [list(map(float, c)) for c in model.clusterCenters()]
         # Rename by ascending gold per minute, ties by the other coordinates in order.
-        order = sorted(range(len(centers)), key=lambda i: (centers[i][GPM], centers[i]))
-        renumber = {old: new for new, old in enumerate(order)}
-        if names is None:
-            names = list(ROLE_NAMES) if k == len(ROLE_NAMES) else [f"cluster_{n}" for n in range(k)]
-        mapping = F.create_map(*[x for old, new in renumber.items() for x in (F.lit(old), F.lit(new))])
-        sizes = {
-            r["cluster"]: r["size"]
-            for r in model.transform(data)
-            .groupBy(F.element_at(mapping, F.col("prediction")).alias("cluster"))
-            .agg(F.count(F.lit(1)).alias("size"))
-            .collect()
-        }
+        centers = sorted((list(map(float, c)) for c in model.clusterCenters()), key=lambda c: (c[GPM], c))
+        number = nearest_center(vector_to_array("features"), centers).alias("cluster")
+        sizes = {r["cluster"]: r["n"] for r in data.select(number).groupBy("cluster").agg(F.count("*").alias("n")).collect()}
     finally:
         data.unpersist()
+    if names is None:
+        names = list(ROLE_NAMES) if k == len(ROLE_NAMES) else [f"cluster_{n}" for n in range(k)]
     # Assignment is a deterministic function of the centres, so the assigned
     # rows are recomputed from the source on use instead of being cached.
     scored = scaler_model.transform(rows).drop("features").withColumnRenamed("_scaled", "features") if scale else rows
-    if k <= EXACT_TIES_UP_TO:
-        renamed = [centers[old] for old in order]
-        std = [float(v) for v in scaler_model.std] if scale else None
-        assigned = scored.withColumn("cluster", nearest_center(F.col("stats"), renamed, std))
-        sizes = {r["cluster"]: r["size"] for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size")).collect()}
-    else:
-        assigned = model.transform(scored).withColumn("cluster", F.element_at(mapping, F.col("prediction"))).drop("prediction")
+    # Like the scaler, a statistic that never varies counts for nothing.
+    factors = [1 / v if v > 0 else 0.0 for v in map(float, scaler_model.std)] if scale else None
+    assigned = scored.withColumn("cluster", nearest_center(F.col("stats"), centers, factors))
     center_rows = []
-    for new, old in enumerate(order):
-        center_rows.append((names[new], new, int(sizes.get(new, 0)), *centers[old]))
+    for i, center in enumerate(centers):
+        center_rows.append((names[i], i, int(sizes.get(i, 0)), *center))
     schema = "predicted_role string, cluster int, size bigint, " + ", ".join(f"{s} double" for s in ROLE_STATS)
     centers_df = spark.createDataFrame(center_rows, schema)
     total = int(sum(sizes.values()))

@@ -69,14 +69,13 @@ def match_players(matches: DataFrame) -> DataFrame:
 
 def player_count(players: str | Column = "players") -> Column:
     """Elements of a players list; null when the list is null."""
-    p = F.col(players) if isinstance(players, str) else players
-    return F.when(p.isNotNull(), F.size(p))
+    ids = hero_ids(players)
+    return F.when(ids.isNotNull(), F.size(ids))
 
 
 def hero_ids(players: str | Column = "players") -> Column:
     """Each player's hero id in list order, nulls kept; null for a null list."""
-    p = F.col(players) if isinstance(players, str) else players
-    return F.transform(p, lambda x: x["hero_id"])
+    return (F.col(players) if isinstance(players, str) else players)["hero_id"]
 
 
 def side_counts(players: str | Column = "players") -> tuple[Column, Column]:
@@ -84,7 +83,7 @@ def side_counts(players: str | Column = "players") -> tuple[Column, Column]:
 
     Elements with a null slot count on neither side.
     """
-    p = F.col(players) if isinstance(players, str) else players
-    radiant = F.coalesce(F.size(F.filter(p, lambda x: x["player_slot"] < 128)), F.lit(0))
-    dire = F.coalesce(F.size(F.filter(p, lambda x: x["player_slot"] >= 128)), F.lit(0))
+    slots = (F.col(players) if isinstance(players, str) else players)["player_slot"]
+    radiant = F.coalesce(F.size(F.filter(slots, lambda slot: slot < 128)), F.lit(0))
+    dire = F.coalesce(F.size(F.filter(slots, lambda slot: slot >= 128)), F.lit(0))
     return radiant, dire

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from draftscope.operators import clustering as ops
-from draftscope.session import bounded_rows, new_work_dir
+from draftscope.session import new_work_dir
 from draftscope.sinks.writers import write_csv_report
 from draftscope.sources import tables
 
@@ -28,16 +28,18 @@ def find_hero_roles(
     winners_only: bool = False,
     scale: bool = False,
     k: int = 3,
+    by_name: bool = True,
     report_csv: str | None = None,
 ) -> HeroRoles:
     """Clusters player rows into ``k`` roles and reports each hero's shares.
 
+    ``by_name`` reports role names, otherwise cluster numbers.
     With ``report_csv`` the report is also written there as one CSV file
     with a header.
     """
     rows = ops.clustered_rows(matches, winners_only=winners_only)
     clustering = ops.fit_roles(rows, k=k, scale=scale)
-    report = ops.role_shares(clustering, heroes, by_name=(k == 3))
+    report = ops.role_shares(clustering, heroes, by_name=by_name)
     if report_csv:
         write_csv_report(report, report_csv)
     return HeroRoles(report, clustering.centers, clustering.clustered_rows, clustering)
@@ -63,8 +65,7 @@ def hero_roles_scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hero_clusters_k_heroes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters as many as catalogue heroes; each hero's share per cluster."""
     heroes = tables.heroes(spark, tables_dir)
-    k = bounded_rows(heroes)
-    return find_hero_roles(tables.matches(spark, tables_dir), heroes, k=k).report
+    return find_hero_roles(tables.matches(spark, tables_dir), heroes, k=heroes.count(), by_name=False).report
 
 
 def kmeans_centers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,7 +142,9 @@ def dense_vector_step(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winning and losing team of each current match, paired inside its own row."""
-    current = match_ops.current_matches(tables.matches(spark, tables_dir))
+    current = match_ops.current_matches(
+        match_ops.with_player_fields(tables.matches(spark, tables_dir), "hero_id", "player_slot")
+    )
     return team_ops.pair_teams_per_row(current)
 
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and bounded dimensions."""
+"""Session-level helpers: the shared work folder and the layout of fit inputs."""
 
 from __future__ import annotations
 
@@ -9,35 +9,24 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest catalogue we inline into a plan or broadcast.  Hero and item
-# catalogues hold a few hundred rows; anything far larger is not a
-# catalogue and goes through an ordinary shuffle join instead.
-MAX_DIMENSION_ROWS = 100_000
-
-
-class DimensionTooLarge(ValueError):
-    """A table used as a bounded dimension exceeds its size bound."""
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     On a cluster this setting must point at shared storage.  Only a local
-    session without the setting gets a fresh temporary folder, which is then
-    recorded as the session's checkpoint folder.
+    session without the setting gets a fresh temporary folder, which then
+    serves as its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="draftscope-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
@@ -45,42 +34,37 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_rows(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> int:
-    """Row count of ``df``, raising if it exceeds ``max_rows``."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise DimensionTooLarge(f"dimension has more than {max_rows} rows")
-    return n
+def sorted_ids(catalog: DataFrame, column: str = "id") -> list[int]:
+    """Distinct non-null ids of a catalogue, ascending.
 
+    For hero and item catalogues, which list a few hundred names and do not
+    grow with the matches.
+    """
+    ids = catalog.select(column).where(F.col(column).isNotNull()).distinct()
+    return sorted(int(r[0]) for r in ids.collect())
 
-def dimension(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is within the bound.
 
-    Beyond the bound the frame is returned unmarked and Spark plans a
-    shuffle join (or adaptive execution picks a strategy from real sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+# Rows of a fit's input in one partition, and the fewest partitions it gets.
+ROWS_PER_PARTITION, LEAST_PARTITIONS = 1_000_000, 16
 
 
-def sorted_ids(df: DataFrame, column: str = "id", max_rows: int = MAX_DIMENSION_ROWS) -> list[int]:
-    """Distinct non-null ids of a bounded catalogue, ascending.
+def settled(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` dealt out by its first ``order`` column and sorted by all of them.
 
-    Used to fix vector positions and vocabulary; the size check keeps the
-    collected list bounded.
+    Random starts and row samples of a fit follow the layout of its input.
+    Here the layout follows from the rows alone, so that neither the files
+    they came from nor the session's cores change a fitted model.
     """
-    ids = df.select(column).where(F.col(column).isNotNull()).distinct()
-    bounded_rows(ids, max_rows)
-    return sorted(int(r[0]) for r in ids.collect())
+    partitions = max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
+    return df.repartition(partitions, order[0]).sortWithinPartitions(*order)
 
 
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread over the session's cores when it has fewer partitions.
 
-    Used before caching the input of an iterative fit: a small table read
-    from one file would otherwise train in a single task on every
-    iteration.  Inputs with enough partitions are returned unchanged, so no
-    shuffle is added at scale.
+    For costly work on each row of a table that may lie in a single file.
+    Inputs with enough partitions are returned unchanged, so no shuffle is
+    added at scale.  The result does not depend on it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
@@ -94,7 +78,5 @@ def durable(df: DataFrame) -> DataFrame:
     files instead of re-running the scan and shuffles that built them; the
     cache keeps the iterations in memory.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    checkpoint_root(df.sparkSession)  # names the shared folder before the first checkpoint
     return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from draftscope import schemas
 from draftscope.functions.expressions import unary
-from draftscope.session import bounded_rows
 from draftscope.sources.payloads import normalise
 
 _BATCH_WIRE = schemas.spark_schema(schemas.SEQUENCE_ENVELOPE, wire=True)
@@ -107,6 +106,5 @@ def catalogue_json(catalog: DataFrame, key: str) -> DataFrame:
     gathering it into one document is cheap; this is the file layout
     :func:`load_heroes` and :func:`load_items` read.
     """
-    bounded_rows(catalog)
     entries = F.collect_list(F.struct(*[F.col(c) for c in catalog.columns]))
     return catalog.agg(F.to_json(F.struct(F.struct(entries.alias(key)).alias("result"))).alias("json"))

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from draftscope import schemas
 from draftscope.functions.expressions import unary, whole_number_param
@@ -37,7 +38,7 @@ CORRUPT = "corrupt"
 MISSING_FIELD = "missing_field"
 VALID = "valid"
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 _INT_RANGE = (-2147483648.0, 2147483647.0)
 # Doubles strictly below 2**63 convert to a bigint.
@@ -112,15 +113,28 @@ def _blank(body: Column) -> Column:
 class _Format:
     envelope: list[Field]
 
-    @property
-    def wire(self):
-        return schemas.spark_schema(self.envelope, wire=True, corrupt_column=True)
-
     def parse(self, body: Column) -> Column:
-        return F.from_json(body, self.wire, JSON_OPTIONS)
+        """The body parsed as the only element of a list.
+
+        The parser stops after the first complete value; inside a list,
+        anything that follows the document is an error or a second element.
+        """
+        wire = T.StructType([
+            T.StructField("documents", T.ArrayType(schemas.spark_schema(self.envelope, wire=True))),
+            T.StructField(schemas.CORRUPT_COLUMN, T.StringType()),
+        ])
+        return F.from_json(
+            F.concat(F.lit('{"documents":['), body, F.lit("]}")), wire,
+            JSON_OPTIONS | {"columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN},
+        )
+
+    def document(self, listed: Column) -> Column:
+        """The document of a parsed body; null if the body is not exactly one."""
+        one = listed[schemas.CORRUPT_COLUMN].isNull() & (F.size(listed["documents"]) == 1)
+        return F.when(one, F.get(listed["documents"], F.lit(0)))
 
     def corrupt(self, parsed: Column) -> Column:
-        return parsed.isNull() | parsed[schemas.CORRUPT_COLUMN].isNotNull() | ~numbers_ok(self.envelope, parsed)
+        return parsed.isNull() | ~numbers_ok(self.envelope, parsed)
 
 
 SEQUENCE = _Format(schemas.SEQUENCE_ENVELOPE)
@@ -152,7 +166,7 @@ def _missing(endpoint: str, parsed: Column) -> Column:
 
 def verdict_of(endpoint: Column, body: Column, parsed: dict[str, Column]) -> Column:
     """Verdict column, given the endpoint, the body and one parse per format."""
-    v = F.when(_blank(body), F.lit(NO_BODY)).when(~endpoint.isin(*schemas.ENDPOINTS), F.lit(CORRUPT))
+    v = F.when(_blank(body), F.lit(NO_BODY)).when(~F.coalesce(endpoint.isin(*schemas.ENDPOINTS), F.lit(False)), F.lit(CORRUPT))
     for name, fmt in FORMATS.items():
         if name in parsed:
             p = parsed[name]
@@ -181,6 +195,7 @@ def judge(payloads: DataFrame, endpoints: tuple[str, ...] = schemas.ENDPOINTS, b
         staged = payloads.select("*", F.inline(F.array(F.struct(*parsed_cols))))
     else:
         staged = payloads.select("*", *parsed_cols)
+    staged = staged.withColumns({f"_parsed_{n}": FORMATS[n].document(F.col(f"_parsed_{n}")) for n in endpoints})
     verdict = verdict_of(endpoint, body, {n: F.col(f"_parsed_{n}") for n in endpoints})
     return staged.withColumn("verdict", verdict)
 

@@ -166,3 +166,13 @@ def test_upsert_tie_breaks(spark):
     later = dict(table_row, ingested_at=ts + dt.timedelta(seconds=1), duration=9)
     merged = match_ops.upsert(spark.createDataFrame([later], schemas.MATCHES_SCHEMA), decoded).first()
     assert (merged.source, merged.duration) == ("matches", 9)
+
+
+def test_only_one_complete_document_is_valid(spark):
+    # Made-up bodies: a valid page, alone and with something around it.
+    page = '{"matches": []}'
+    bodies = [page, f" {page} ", f"{page} junk", page + page, f"{page}, {page}", page + "}", "{'matches': []}", "null", "[" + page + "]"]
+    rows = [(i, "sequence", b) for i, b in enumerate(bodies)] + [(99, None, page)]
+    payloads = spark.createDataFrame(rows, "payload_id long, endpoint string, body string")
+    verdicts = {r.payload_id: r.verdict for r in P.validate_payloads(payloads).collect()}
+    assert verdicts == {i: "valid" if i < 2 else "corrupt" for i in verdicts}

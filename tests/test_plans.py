@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from draftscope.plans import heroes, items, matches, payloads, teams
+from draftscope.plans import heroes, items, matches, payloads, steps, teams
 
 
 def _plan(df) -> str:
@@ -63,3 +63,12 @@ def test_validation_parses_each_format_once(spark, tiny_dir):
     plan = _plan(payloads.validate_payloads(spark, tiny_dir))
     assert plan.count("from_json") == 3
     assert _plan(payloads.payload_quality_report(spark, tiny_dir)).count("from_json") == 3
+
+
+@pytest.mark.parametrize("query, fields", [
+    (matches.dedupe_matches, {"hero_id"}), (matches.upsert_matches, {"hero_id"}), (matches.match_outcome_counts, {"hero_id"}),
+    (matches.one_sided_matches, {"player_slot"}), (steps.filter_radiant_wins, {"hero_id"}), (steps.pair_teams, {"hero_id", "player_slot"}),
+])
+def test_only_needed_player_fields_are_read(spark, tiny_dir, query, fields):
+    read = re.findall(r"ReadSchema: .*?players:array<struct<([^>]*)>>", _formatted(query(spark, tiny_dir)))
+    assert read and {f.split(":")[0] for r in read for f in r.split(",")} == fields

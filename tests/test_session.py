@@ -1,29 +1,12 @@
-"""Size-checked dimensions and the shared work folder."""
+"""Catalogue ids, the shared work folder and sessions without one."""
 
 from __future__ import annotations
 
-import pytest
-from pyspark.sql import functions as F
+import os
+import subprocess
+import sys
 
-from draftscope.session import DimensionTooLarge, bounded_rows, checkpoint_root, dimension, new_work_dir, sorted_ids
-
-
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_dimension_broadcasts_only_within_bound(spark):
-    facts = spark.range(1000).withColumn("k", F.col("id") % 10)
-    small = spark.range(10).withColumnRenamed("id", "k")
-    assert "BroadcastHashJoin" in _plan(facts.join(dimension(small, max_rows=10), "k"))
-    unmarked = dimension(small, max_rows=5)
-    assert unmarked is small
-
-
-def test_bounded_rows_raises_past_bound(spark):
-    assert bounded_rows(spark.range(7), max_rows=7) == 7
-    with pytest.raises(DimensionTooLarge):
-        bounded_rows(spark.range(8), max_rows=7)
+from draftscope.session import checkpoint_root, new_work_dir, sorted_ids
 
 
 def test_sorted_ids_drop_nulls(spark):
@@ -35,3 +18,10 @@ def test_work_dirs_are_fresh_and_under_checkpoint_root(spark):
     root = checkpoint_root(spark)
     a, b = new_work_dir(spark, "x"), new_work_dir(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_jobs_run_in_a_session_without_a_checkpoint_folder(tiny_dir, scratch):
+    env = os.environ | {"SPARK_CONF_DIR": scratch}
+    command = [sys.executable, "-m", "draftscope", "predict_win_by_both_teams", "--tables", tiny_dir]
+    done = subprocess.run(command, env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
