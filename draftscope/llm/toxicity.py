@@ -123,11 +123,15 @@ def _telling(text: np.ndarray, features: np.ndarray, y: np.ndarray) -> np.ndarra
     standard error of their difference; ``MIN_EVIDENCE`` must be reached.
     """
     size = 1 << hashed_words.BITS
-    pairs = np.unique(text[:, None].astype(np.int64) * size + features)
-    held, toxic = pairs % size, y[pairs // size] > 0
     n_toxic, n_clean = y.sum(), (1 - y).sum()
-    in_toxic = np.bincount(held[toxic], minlength=size)
-    in_clean = np.bincount(held[~toxic], minlength=size)
+    in_toxic, in_clean = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
+    # A few texts at a time, since all pairs of text and feature take much memory.
+    edges = np.searchsorted(text, np.arange(0, y.size + 250, 250))
+    for a, b in zip(edges, edges[1:]):
+        pairs = np.unique(text[a:b, None].astype(np.int64) * size + features[a:b])
+        held, toxic = pairs % size, y[pairs // size] > 0
+        in_toxic += np.bincount(held[toxic], minlength=size)
+        in_clean += np.bincount(held[~toxic], minlength=size)
     share = (in_toxic + in_clean + 1) / (n_toxic + n_clean + 2)
     error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
     return np.flatnonzero((in_toxic / n_toxic - in_clean / n_clean) / error >= MIN_EVIDENCE)
