@@ -179,7 +179,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` without near-duplicates: the smallest id of each group stays, as do rows without an id."""
     extra = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id")).distinct()
-    return docs.join(extra, docs["doc_id"] == F.col("extra_id"), "left_anti")
+    return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

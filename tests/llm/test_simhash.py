@@ -53,7 +53,7 @@ def test_groups_match_pairwise_comparison(spark):
 
 def test_one_document_of_each_group_stays(spark):
     texts = ["the same words in both of them", "The same  words in both of them", "other words stand in this one", "", None]
-    docs = documents(spark, texts).union(without_id(spark, texts[0]))
+    docs = documents(spark, texts).union(without_id(spark, texts[0])).withColumnRenamed("source", "extra_id")
     kept = simhash.one_of_each_group(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 3, 4]
