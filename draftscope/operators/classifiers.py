@@ -4,15 +4,17 @@ Examples carry ``match_id``, ``label`` and a sparse ``features`` vector.
 They are split by a seeded hash of ``match_id`` (see
 :func:`draftscope.operators.teams.in_train`), so both examples of a match
 land on the same side and the split does not depend on partitioning.
-Training input is checkpointed to the shared checkpoint folder and cached
-for the iterative solvers, and released from the cache after the fit;
-scoring and metrics stay lazy DataFrame plans.
+The examples are built once and checkpointed to the shared checkpoint folder,
+which both the fit and the scoring read.  Training input is cached for the
+iterative solvers and released after the fit; scoring and metrics stay lazy
+DataFrame plans, and the size of the test side is counted while scoring.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     NaiveBayes,
@@ -23,23 +25,22 @@ from pyspark.sql import functions as F
 
 from draftscope.functions.vectors import with_sparse_features
 from draftscope.operators.teams import in_train
-from draftscope.session import durable, settled
+from draftscope.session import checkpoint_root, settled
 
 
 @dataclass
 class Evaluation:
-    """A fitted model, its held-out predictions and the split sizes."""
+    """A fitted model, its held-out predictions and the size of the training side."""
 
     model: object
     predictions: DataFrame       # test examples with ``prediction``
     n_train: int
-    n_test: int
 
     def accuracy(self) -> DataFrame:
         """One row: ``n_train``, ``n_test`` and held-out ``accuracy``."""
         return self.predictions.agg(
             F.lit(self.n_train).cast("bigint").alias("n_train"),
-            F.lit(self.n_test).cast("bigint").alias("n_test"),
+            F.count("*").alias("n_test"),
             F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
         )
 
@@ -47,7 +48,7 @@ class Evaluation:
         """One row: ``n_train``, ``n_test`` and held-out ``test_error``."""
         return self.predictions.agg(
             F.lit(self.n_train).cast("bigint").alias("n_train"),
-            F.lit(self.n_test).cast("bigint").alias("n_test"),
+            F.count("*").alias("n_test"),
             F.avg((F.col("prediction") != F.col("label")).cast("double")).alias("test_error"),
         )
 
@@ -70,17 +71,17 @@ def split(
 
 def evaluate(estimator, examples: DataFrame, size: int, seed: int = 1234) -> Evaluation:
     """Vectorises, splits, fits ``estimator`` on the training side and scores the rest."""
-    vectors = with_sparse_features(examples, size)
-    train, test = split(vectors, seed)
-    train = durable(settled(train.select("match_id", "label", "features"), "match_id", "label"))
+    checkpoint_root(examples.sparkSession)  # names the shared folder before the first checkpoint
+    train, test = split(examples.checkpoint(), seed)
+    # Sorted by all that tells examples apart, so that equal tables give equal models.
+    train = with_sparse_features(settled(train, "match_id", "label", "indices", "values"), size)
+    train = train.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train = train.count()
         model = estimator.fit(train)
     finally:
         train.unpersist()
-    n_test = test.count()
-    predictions = model.transform(test)
-    return Evaluation(model, predictions, n_train, n_test)
+    return Evaluation(model, model.transform(with_sparse_features(test, size)), n_train)
 
 
 def perceptron(layers: list[int], seed: int = 1234, block_size: int = 64, tol: float = 1e-4, max_iter: int = 100):

@@ -74,6 +74,17 @@ def test_item_forest_beats_floor(spark, large_dir):
     assert r.n_train >= 10_000 and r.test_error < 0.40
 
 
+def test_reported_sizes_are_those_of_the_split(spark, small_dir):
+    m, h = tables.matches(spark, small_dir), tables.heroes(spark, small_dir)
+    ex, size = E.matchup_examples(m, h)
+    ev = C.evaluate(C.naive_bayes(), ex, 2 * size)
+    right = ev.predictions.where("prediction = label").count()
+    sides = teams.match_split(spark, small_dir).join(ex, "match_id").groupBy("in_train").count().collect()
+    n = {r.in_train: r["count"] for r in sides}
+    assert ev.accuracy().first() == (n[True], n[False], right / n[False])
+    assert ev.test_error().first() == (n[True], n[False], (n[False] - right) / n[False])
+
+
 def test_team_vector_counts_sum_to_team_size(spark, odd_dir):
     m, h = tables.matches(spark, odd_dir), tables.heroes(spark, odd_dir)
     listed = {r.id for r in h.collect()}
