@@ -11,8 +11,9 @@ Lists with many members or many queries are split into blocks of bounded
 size, so no task holds a whole list.
 
 Defined results: vectors that are null, zero or hold null or non-finite
-components neither ask nor answer.  Equal scores go to the smaller id.  With
-fewer than ``k`` candidates all are returned.
+components neither ask nor answer.  Rows that share an id are one vector.
+Equal scores go to the smaller id.  With fewer than ``k`` candidates all are
+returned.
 """
 
 from __future__ import annotations

@@ -13,7 +13,8 @@ one link to the smallest vector it hangs together with, never all pairs, so
 the output grows with the vectors and not with the square of a group.
 
 Defined results: vectors that are null, zero or hold null or non-finite
-components link with nothing and are kept.
+components link with nothing and are kept.  Rows that share an id are one
+vector, and each of them gets its result.
 """
 
 from __future__ import annotations

@@ -13,7 +13,8 @@ def usable(vectors: DataFrame) -> DataFrame:
 
     Leaves out null ids, null, empty and all-zero vectors and those with null
     or non-finite components.  If lengths differ, only the most frequent one
-    stays (of equally frequent ones the greatest).
+    stays (of equally frequent ones the greatest).  Rows that share an id are
+    one vector, the smallest of them.
     """
     x = F.col("embedding")
     fine = F.forall(x, lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)) & F.exists(x, lambda v: v != 0)
@@ -22,7 +23,8 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
     lengths = kept.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), F.desc("size"))
     most = lengths.first()
-    return kept.where(F.size("embedding") == most["size"]) if most else kept.where("false")
+    kept = kept.where(F.size("embedding") == most["size"]) if most else kept.where("false")
+    return kept.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def matrix(column: pd.Series) -> np.ndarray:
