@@ -177,8 +177,15 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without near-duplicates: the smallest id of each group stays, as do rows without an id."""
-    extra = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id")).distinct()
+    """``docs`` without near-duplicates: the smallest id of each group stays, as do rows without an id.
+
+    Rows that share an id are one document.  It goes only if each of its texts
+    has a near-duplicate with a smaller id.
+    """
+    extra = (
+        near_duplicates(docs).groupBy(F.col("doc_id").alias("extra_id"))
+        .agg(F.max("component_id").alias("component_id")).where("component_id < extra_id")
+    )
     return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
 
 

@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from draftscope.llm import simhash
 from tests.llm.tables import documents, without_id
@@ -58,3 +59,12 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 3, 4]
     assert simhash.near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_an_id_goes_only_if_all_its_texts_are_duplicates(spark):
+    texts = ["the same words in both of them", "the same words in both of them", "other words stand in this one"]
+    docs = documents(spark, texts)
+    second = docs.where("doc_id = 2")
+    shared = docs.union(second.withColumn("text", F.lit("a text that no other document has")))
+    assert sorted(r.doc_id for r in simhash.one_of_each_group(shared).collect()) == [1, 2, 2, 3]
+    assert sorted(r.doc_id for r in simhash.one_of_each_group(docs.union(second)).collect()) == [1, 3]
