@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftscope.llm.licence_texts import LICENCES, NOTICES
+from draftscope.llm.licence_texts import LICENCES, NOTICES, TITLES
 from draftscope.sources.tables import read_table
 
 # Spellings that licence texts use for the same thing, after lower-casing.
@@ -55,11 +55,9 @@ def _whole(lines: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``digest``, ``licence`` and ``notice`` (whether it is a one-line notice) of all known texts."""
-    rows = [F.struct(F.lit(k).alias("licence"), F.lit(t).alias("text"), F.lit(False).alias("notice")) for k, t in LICENCES.items()]
-    rows += [
-        F.struct(F.lit(k).alias("licence"), F.lit(t).alias("text"), F.lit(True).alias("notice"))
-        for k, texts in NOTICES.items() for t in texts
-    ]
+    known = [(k, f"{title}\n{text}", False) for k, text in LICENCES.items() for title in ("", *TITLES[k])]
+    known += [(k, text, True) for k, texts in NOTICES.items() for text in texts]
+    rows = [F.struct(F.lit(k).alias("licence"), F.lit(t).alias("text"), F.lit(n).alias("notice")) for k, t, n in known]
     return spark.range(1).select(F.explode(F.array(*rows)).alias("known")).select(
         _digest(_whole(canonical_lines(F.col("known.text")))).alias("digest"), "known.licence", "known.notice"
     )

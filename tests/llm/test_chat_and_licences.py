@@ -5,7 +5,7 @@ import pytest
 from draftscope.llm import chat_formatting, licences
 from draftscope.llm.chat_templates import TemplateError, compile_template, escape, fold, parse, unescape
 from draftscope.llm.components import connected_components
-from draftscope.llm.licence_texts import LICENCES
+from draftscope.llm.licence_texts import LICENCES, TITLES
 from tests.llm.tables import documents, without_id
 
 
@@ -47,7 +47,7 @@ def test_conversations_can_be_read_back(spark):
 
 
 def test_licences_are_recognised_in_other_spellings(spark):
-    mit = "  Copyright (c) 2019 Someone Made Up\n\n" + LICENCES["MIT"].replace("MIT License", "MIT LICENCE").replace("\n", "\n// ").replace('"', "'")
+    mit = "  Copyright (c) 2019 Someone Made Up\n\n" + ("MIT LICENCE\n" + LICENCES["MIT"]).replace("\n", "\n// ").replace('"', "'")
     texts = [
         mit, LICENCES["ISC"] + "\nAll rights reserved.", LICENCES["MIT"] + " And more.", "some text\n* RELEASED under the mit licence!\nmore", "", None,
         "word " * 50_000, "Licensed under CC BY-NC 4.0.",
@@ -60,6 +60,13 @@ def test_licences_are_recognised_in_other_spellings(spark):
     assert licences.scan_licences(docs.limit(0)).collect() == []
 
 
+def test_every_licence_is_known_with_and_without_title(spark):
+    names = list(LICENCES)
+    texts = [LICENCES[k] for k in names] + [f"{TITLES[k][-1]}\n\nCopyright 2021 Made Up\n\n{LICENCES[k]}" for k in names]
+    found = {r.doc_id: r.licence for r in licences.scan_licences(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(1, len(texts) + 1)] == names * 2
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (205, 200), (200, 210)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
