@@ -75,7 +75,8 @@ def text_features(text: bytes) -> tuple[int, np.ndarray]:
 def fit(texts: DataFrame, labelled: DataFrame, rounds: int = 300) -> DomainModel:
     """A classifier of the ``domain`` in ``labelled`` (``doc_id``, ``domain``).
 
-    Uses the ``MAX_EXAMPLES`` labelled ids with the smallest hashes.
+    Uses the ``MAX_EXAMPLES`` labelled ids with the smallest hashes, and one
+    text of each.
     """
     taken = (
         labelled.where("doc_id is not null and domain is not null").groupBy("doc_id").agg(F.min("domain").alias("domain"))
@@ -90,6 +91,7 @@ def fit(texts: DataFrame, labelled: DataFrame, rounds: int = 300) -> DomainModel
     rows = (
         texts.select("doc_id", "text").where(F.length("text").between(1, MAX_EXAMPLE_CHARS))
         .join(F.broadcast(taken), "doc_id")  # at most MAX_EXAMPLES rows
+        .groupBy("doc_id", "domain").agg(F.min("text").alias("text"))
         .select("domain", F.col("text").cast("binary").alias("text"))
         .mapInArrow(featured, "domain string, features binary").collect()
     )

@@ -68,11 +68,12 @@ def examples(texts: DataFrame, labels: DataFrame, per_class: int = MAX_EXAMPLES)
     for value in (0, 1):
         part = marked.where(F.col("toxic") == value).orderBy(order, "doc_id").limit(per_class)
         taken = part if taken is None else taken.unionByName(part)
-    # At most 2 * per_class rows, so broadcasting them is bounded.
+    # At most 2 * per_class rows, so broadcasting them is bounded.  One text is taken of an id that many rows share.
     return (
         texts.select("doc_id", "text")
         .where(F.length("text").between(1, MAX_EXAMPLE_CHARS))
         .join(F.broadcast(taken), "doc_id")
+        .groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
         .select("text", "toxic")
     )
 

@@ -52,6 +52,13 @@ def test_without_labels_nothing_is_toxic(spark):
     assert toxicity.score(docs, toxicity.fit(toxicity.examples(docs, labels))).first().score == 0
 
 
+def test_an_id_gives_one_example_however_many_rows_share_it(spark):
+    docs = documents(spark, ["b", "c"])
+    labels = spark.createDataFrame([(1, 0, 1), (2, 0, 0), (2, 0, 0)], "doc_id long, quality int, toxic int")
+    found = toxicity.examples(docs.union(docs).union(docs.withColumn("text", F.lit("a"))), labels).collect()
+    assert sorted((r.text, r.toxic) for r in found) == [("a", 0), ("a", 1)]
+
+
 def test_held_out_toxicity(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rows = toxicity.toxicity_of_documents(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
