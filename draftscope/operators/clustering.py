@@ -45,6 +45,7 @@ class RoleClustering:
     clustered_rows: int
     names: list[str]
     scaler: StandardScalerModel | None = None
+    converged: bool = True       # whether the fit ended before the iteration cap
 
 
 def clustered_rows(matches: DataFrame, winners_only: bool = False) -> DataFrame:
@@ -117,7 +118,8 @@ def fit_roles(
     schema = "predicted_role string, cluster int, size bigint, " + ", ".join(f"{s} double" for s in ROLE_STATS)
     centers_df = spark.createDataFrame(center_rows, schema)
     total = int(sum(sizes.values()))
-    return RoleClustering(model, assigned, centers_df, total, names, scaler_model)
+    converged = model.summary.numIter < max_iter
+    return RoleClustering(model, assigned, centers_df, total, names, scaler_model, converged)
 
 
 def role_column(clustering: RoleClustering):

@@ -41,6 +41,11 @@ def test_fixed_point(fitted):
         assert np.allclose(members.mean(0), centers[c], rtol=1e-6, atol=0)
 
 
+def test_a_fit_says_whether_it_converged(spark, tiny_dir, fitted):
+    rows = C.clustered_rows(tables.matches(spark, tiny_dir))
+    assert fitted.converged and not C.fit_roles(rows, max_iter=1).converged
+
+
 def test_names_follow_gold_per_min(fitted):
     rows = fitted.centers.orderBy("cluster").collect()
     assert [r.predicted_role for r in rows] == ROLE_NAMES
