@@ -1,12 +1,15 @@
 """Texts of common licences and one-line notices, by SPDX identifier.
 
-Only texts short enough to be pasted whole into other documents are listed;
-copyright lines are left out, since the comparison ignores them, and so are
-titles, which ``TITLES`` lists.
+Short texts stand here without copyright lines, since the comparison ignores
+them, and without titles, which ``TITLES`` lists.  Long ones are files of the
+folder ``full_licences``, named by their identifier.
 """
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 # Parts that several licences share.
 AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
@@ -121,18 +124,81 @@ TITLES = {
     "Zlib": ("zlib License", "The zlib License"),
 }
 
+# Names by which notices call a licence.
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0"),
+    "MIT": ("MIT License", "MIT"),
+    "ISC": ("ISC License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD License"),
+    "Unlicense": ("Unlicense",),
+    "Zlib": ("zlib License",),
+    "Artistic-1.0-Perl": ("Artistic License 1.0",),
+    "MPL-1.1": ("Mozilla Public License, version 1.1", "Mozilla Public License 1.1", "MPL 1.1"),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
+    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+}
+for _short, _long, _versions in (
+    ("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+    ("LGPL", "GNU Library General Public License", ("2.0",)),
+    ("AGPL", "GNU Affero General Public License", ("3.0",)),
+    ("GFDL", "GNU Free Documentation License", ("1.2", "1.3")),
+):
+    for _v in _versions:
+        _spellings = {_v, _v.removesuffix(".0")}
+        NAMES[f"{_short}-{_v}-only"] = tuple(
+            f"{name}{v}" for v in sorted(_spellings)
+            for name in (f"{_long}, version ", f"{_long} v", f"{_long} ", f"GNU {_short} v", f"{_short} v", f"{_short}v", f"{_short} ")
+        )
+
+PHRASES = [
+    f"{subject}{verb} under {article}"
+    for subject, verbs in (
+        ("", ("Licensed", "Released", "Distributed", "Available")),
+        *((f"This {thing} is ", ("licensed", "released", "distributed", "available"))
+          for thing in ("work", "project", "software", "program", "library", "code", "file", "document")),
+    )
+    for verb in verbs for article in ("", "the ", "the terms of the ")
+]
+
 NOTICES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License");',
-        "SPDX-License-Identifier: Apache-2.0",
-    ],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"],
-    "GPL-3.0-only": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "SPDX-License-Identifier: GPL-3.0-only",
-    ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "SPDX-License-Identifier: CC-BY-NC-4.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "SPDX-License-Identifier: CC-BY-4.0"],
-    "CC0-1.0": ["Released under CC0 1.0.", "SPDX-License-Identifier: CC0-1.0"],
+    k: [f"{phrase}{name}." for phrase in PHRASES for name in names] + [f"SPDX-License-Identifier: {k}"]
+    for k, names in NAMES.items()
 }
+NOTICES["Apache-2.0"].append('Licensed under the Apache License, Version 2.0 (the "License");')
+for _k in [k for k in NAMES if k.endswith("-only")]:
+    _later = _k.replace("-only", "-or-later")
+    NOTICES[_k].append(f"SPDX-License-Identifier: {_k.removesuffix('-only')}")
+    NOTICES[_later] = [f"SPDX-License-Identifier: {_later}", f"SPDX-License-Identifier: {_k.removesuffix('-only')}+"]
+
+# The Free Software Foundation's addresses, as copies of its licences give them.
+FSF_ADDRESS = r"51 Franklin St(?:reet)?,\s+Fifth\s+Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA"
+ADDRESSES = (
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+)
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Identifier and text of every long licence, as its copies come.
+
+    Copies may lack what follows the terms (how to apply them) or the general
+    heading, and give different addresses of the publisher.
+    """
+    found = []
+    for file in sorted(files("draftscope.llm").joinpath("full_licences").iterdir(), key=lambda f: f.name):
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        copies = {text, terms, terms + end, text.replace("Creative Commons Legal Code", "")}
+        copies |= {re.sub(FSF_ADDRESS, address, copy) for copy in copies for address in ADDRESSES}
+        found += [(file.name.removesuffix(".txt"), copy) for copy in sorted(copies)]
+    return found

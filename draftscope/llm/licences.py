@@ -17,10 +17,12 @@ an id have none.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftscope.llm.licence_texts import LICENCES, NOTICES, TITLES
+from draftscope.llm.licence_texts import LICENCES, NOTICES, TITLES, full_texts
 from draftscope.sources.tables import read_table
 
 # Spellings that licence texts use for the same thing, after lower-casing.
@@ -34,7 +36,7 @@ EQUIVALENT = (
     ("http://", "https://"),
     ("copyright owner", "copyright holder"),
 )
-COPYRIGHT_LINE = r"(?m)^\W*(?:(?:copyright|\(c\)|©)\W*(?:\(c\)|©|\d{4})[^\n]*|all rights reserved\W*)$"
+COPYRIGHT_LINE = r"(?m)^\W*(?:(?:copyright|\(c\)|©)\W*(?:\(c\)|©|\d{4}|yyyy|year)[^\n]*|all rights reserved\W*)$"
 
 
 def canonical_lines(text: Column) -> Column:
@@ -54,13 +56,19 @@ def _whole(lines: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``digest``, ``licence`` and ``notice`` (whether it is a one-line notice) of all known texts."""
+    """``digest``, ``licence`` and ``notice`` (whether it is a one-line notice) of all known texts.
+
+    The digests are computed at once, so that a plan holds them instead of the texts.
+    """
     known = [(k, f"{title}\n{text}", False) for k, text in LICENCES.items() for title in ("", *TITLES[k])]
+    known += [(k, text, False) for k, text in full_texts()]
     known += [(k, text, True) for k, texts in NOTICES.items() for text in texts]
-    rows = [F.struct(F.lit(k).alias("licence"), F.lit(t).alias("text"), F.lit(n).alias("notice")) for k, t, n in known]
-    return spark.range(1).select(F.explode(F.array(*rows)).alias("known")).select(
-        _digest(_whole(canonical_lines(F.col("known.text")))).alias("digest"), "known.licence", "known.notice"
+    digests = (
+        spark.createDataFrame(known, "licence string, text string, notice boolean").coalesce(1)
+        .select(_digest(_whole(canonical_lines(F.col("text")))).alias("digest"), "licence", "notice").distinct().collect()
     )
+    rows = F.from_json(F.lit(json.dumps([r.asDict() for r in digests])), "array<struct<digest:string,licence:string,notice:boolean>>")
+    return spark.range(1).select(F.inline(rows))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

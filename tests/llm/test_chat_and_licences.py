@@ -5,7 +5,7 @@ import pytest
 from draftscope.llm import chat_formatting, licences
 from draftscope.llm.chat_templates import TemplateError, compile_template, escape, fold, parse, unescape
 from draftscope.llm.components import connected_components
-from draftscope.llm.licence_texts import LICENCES, TITLES
+from draftscope.llm.licence_texts import LICENCES, TITLES, full_texts
 from tests.llm.tables import documents, without_id
 
 
@@ -67,6 +67,20 @@ def test_every_licence_is_known_with_and_without_title(spark):
     assert [found[i] for i in range(1, len(texts) + 1)] == names * 2
 
 
+def test_long_licences_and_their_notices_are_known(spark):
+    whole = {k: max((t for name, t in full_texts() if name == k), key=len) for k, _ in full_texts()}
+    names = list(whole)
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(names)
+    texts = [whole[k] for k in names] + [
+        whole["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2021 Made Up"),
+        whole["Apache-2.0"].partition("APPENDIX")[0], whole["GPL-3.0-only"].replace("free", "costly", 1),
+        "Licensed under the Mozilla Public License 2.0.\nSPDX-License-Identifier: GPL-2.0-or-later\nThis project is licensed under the BSD 3-Clause License",
+    ]
+    rows = {r.doc_id: r for r in licences.scan_licences(documents(spark, texts)).collect()}
+    assert [rows[i].licence for i in range(1, len(texts) + 1)] == [*names, "Apache-2.0", "Apache-2.0", None, None]
+    assert rows[len(texts)].notices == ["BSD-3-Clause", "GPL-2.0-or-later", "MPL-2.0"]
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (205, 200), (200, 210)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
