@@ -156,12 +156,13 @@ for _short, _long, _versions in (
             for name in (f"{_long}, version ", f"{_long} v", f"{_long} ", f"GNU {_short} v", f"{_short} v", f"{_short}v", f"{_short} ")
         )
 
+THINGS = ("work", "project", "software", "program", "library", "code", "file", "document")
 PHRASES = [
     f"{subject}{verb} under {article}"
     for subject, verbs in (
         ("", ("Licensed", "Released", "Distributed", "Available")),
         *((f"This {thing} is ", ("licensed", "released", "distributed", "available"))
-          for thing in ("work", "project", "software", "program", "library", "code", "file", "document")),
+          for thing in THINGS),
     )
     for verb in verbs for article in ("", "the ", "the terms of the ")
 ]
@@ -176,6 +177,15 @@ for _k in [k for k in NAMES if k.endswith("-only")]:
     NOTICES[_k].append(f"SPDX-License-Identifier: {_k.removesuffix('-only')}")
     NOTICES[_later] = [f"SPDX-License-Identifier: {_later}", f"SPDX-License-Identifier: {_k.removesuffix('-only')}+"]
 
+# First words of licences and notices, as they may follow a copyright statement in its line; lower case.
+OPENINGS = (
+    "permission is hereby granted", "permission to use", "permission is granted", "redistribution and use",
+    "this is free and unencumbered", "this software is provided", "everyone is permitted", "this program is free software",
+    "this library is free software", "spdx-license-identifier",
+    *(f"{verb} under" for verb in ("licensed", "released", "distributed", "available")),
+    *(f"this {thing} is {verb} under" for thing in THINGS for verb in ("licensed", "released", "distributed", "available")),
+)
+
 # The Free Software Foundation's addresses, as copies of its licences give them.
 FSF_ADDRESS = r"51 Franklin St(?:reet)?,\s+Fifth\s+Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA"
 ADDRESSES = (

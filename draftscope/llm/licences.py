@@ -1,7 +1,7 @@
 """Finds licences by the digest of their canonical text.
 
 A text is brought into a canonical form: lower case, without copyright
-lines, with one spelling of equivalent words, and with punctuation and white
+lines (or only without the statement, where a licence follows it), with one spelling of equivalent words, and with punctuation and white
 space reduced to single spaces.  Its digest is then looked up among those of
 known licences.  Two units are looked up: the whole document, and each of its
 lines, which finds notices that stand alone in a line.
@@ -22,7 +22,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftscope.llm.licence_texts import LICENCES, NOTICES, TITLES, full_texts
+from draftscope.llm.licence_texts import LICENCES, NOTICES, OPENINGS, TITLES, full_texts
 from draftscope.sources.tables import read_table
 
 # Spellings that licence texts use for the same thing, after lower-casing.
@@ -34,25 +34,43 @@ EQUIVALENT = (
     ("acknowledgement", "acknowledgment"),
     ("organisation", "organization"),
     ("http://", "https://"),
-    ("copyright owner", "copyright holder"),
 )
 COPYRIGHT_LINE = r"(?m)^\W*(?:(?:copyright|\(c\)|©)\W*(?:\(c\)|©|\d{4}|yyyy|year)[^\n]*|all rights reserved\W*)$"
 
 
-def canonical_lines(text: Column) -> Column:
-    """The canonical form of a text, still divided into lines."""
-    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+# A copyright statement that the first words of a licence or notice follow in the same line.  A name may be wrapped
+# into the next line; the Free Software Foundation's address may take more.
+STATEMENT = (
+    r"(?:copyright|\(c\)|©)\W*(?:\(c\)|©|\d{4}|yyyy|year)(?:[^\n]{0,300}?|[^\n]{0,100}\n[^\n.;:]{1,80}?|[\d\W]*free\s+software\s+foundation[^@]{0,150}?)"
+    r"\b(?<!\b(?:not|never|longer)\s)(?=(?:" + "|".join(words.replace(" ", r"\s+") for words in OPENINGS) + r")\b)"
+)
+
+
+def _canonical(lowered: Column) -> Column:
+    text = F.regexp_replace(lowered, COPYRIGHT_LINE, "")
     for spelling, standard in EQUIVALENT:
         text = F.replace(text, F.lit(spelling), F.lit(standard))
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
 
 
+def canonical_forms(text: Column) -> Column:
+    """The canonical forms of a text, still divided into lines.
+
+    The first lacks whole copyright lines.  If a licence begins in such a
+    line, there is a second one that lacks only the copyright statement.
+    """
+    lowered = F.lower(text)
+    rest = F.when(lowered.rlike(STATEMENT), _canonical(F.regexp_replace(lowered, STATEMENT, "")))
+    return F.array_compact(F.array(_canonical(lowered), rest))
+
+
 def _digest(canonical: Column) -> Column:
     return F.sha2(canonical, 256)
 
 
 def _whole(lines: Column) -> Column:
-    return F.trim(F.regexp_replace(lines, r"\s+", " "))
+    words = F.trim(F.regexp_replace(lines, r"\s+", " "))
+    return F.replace(words, F.lit("copyright owner"), F.lit("copyright holder"))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -65,7 +83,9 @@ def known_licences(spark: SparkSession) -> DataFrame:
     known += [(k, text, True) for k, texts in NOTICES.items() for text in texts]
     digests = (
         spark.createDataFrame(known, "licence string, text string, notice boolean").coalesce(1)
-        .select(_digest(_whole(canonical_lines(F.col("text")))).alias("digest"), "licence", "notice").distinct().collect()
+        .select(F.explode(canonical_forms(F.col("text"))).alias("lines"), "licence", "notice")
+        .select(_whole(F.col("lines")).alias("text"), "licence", "notice").where("text != ''")
+        .select(_digest(F.col("text")).alias("digest"), "licence", "notice").distinct().collect()
     )
     rows = F.from_json(F.lit(json.dumps([r.asDict() for r in digests])), "array<struct<digest:string,licence:string,notice:boolean>>")
     return spark.range(1).select(F.inline(rows))
@@ -74,9 +94,9 @@ def known_licences(spark: SparkSession) -> DataFrame:
 def scan_licences(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``licence`` of the whole text and ``notices`` in its lines."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = texts.where("doc_id is not null and text is not null").select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-    line = F.transform(F.array_distinct(F.split("lines", "\n")), lambda x: F.struct(F.lit(False).alias("whole"), _digest(F.trim(x)).alias("digest")))
-    whole = F.array(F.struct(F.lit(True).alias("whole"), _digest(_whole(F.col("lines"))).alias("digest")))
+    lines = texts.where("doc_id is not null and text is not null").select("doc_id", canonical_forms(F.col("text")).alias("forms"))
+    line = F.transform(F.array_distinct(F.split(F.array_join("forms", "\n"), "\n")), lambda x: F.struct(F.lit(False).alias("whole"), _digest(F.trim(x)).alias("digest")))
+    whole = F.transform("forms", lambda x: F.struct(F.lit(True).alias("whole"), _digest(_whole(x)).alias("digest")))
     units = lines.select("doc_id", F.explode(F.concat(whole, line)).alias("unit")).select("doc_id", "unit.whole", "unit.digest")
     found = (
         units.join(F.broadcast(known_licences(docs.sparkSession)), "digest")

@@ -1,5 +1,7 @@
 """Chat templates, formatted conversations and the licence scan."""
 
+import textwrap
+
 import pytest
 
 from draftscope.llm import chat_formatting, licences
@@ -81,6 +83,28 @@ def test_long_licences_and_their_notices_are_known(spark):
     assert rows[len(texts)].notices == ["BSD-3-Clause", "GPL-2.0-or-later", "MPL-2.0"]
 
 
+def test_licences_are_found_whatever_their_line_breaks(spark):
+    long = {k: max((t for name, t in full_texts() if name == k), key=len) for k, _ in full_texts()}
+    said = "Copyright (c) 2020 J. Made Up Inc. All rights reserved. "
+    copies = [(k, said + text, width) for k, text in LICENCES.items() for width in (60, 110, 1_000_000)]
+    copies += [(k, text, 1_000_000) for k, text in long.items()] + [(k, long[k], 60) for k in ("Apache-2.0", "MPL-2.0", "LGPL-3.0-only")]
+    texts = [textwrap.fill(" ".join(text.split()), width, break_on_hyphens=False) for _, text, width in copies]
+    texts.append("MIT License Copyright 2020 Made Up " + " ".join(LICENCES["MIT"].split()))
+    texts.append("Copyright 2020 Made Up\nNot for sale.\n" + LICENCES["MIT"])
+    found = {r.doc_id: r.licence for r in licences.scan_licences(documents(spark, texts)).collect()}
+    wanted = [k for k, _, _ in copies] + ["MIT", None]
+    assert [(i, k) for i, k in enumerate(wanted, start=1) if found[i] != k] == []
+
+
+def test_notices_after_a_copyright_statement(spark):
+    texts = [
+        "Copyright 2020 J. Made Up. Licensed under the MIT License.", "x\n# (c) 2020 Made Up, released under CC0 1.0\ny",
+        "Copyright 2020 Made Up. This is not licensed under the MIT License.", "Copyright 2020 Made Up",
+    ]
+    found = {r.doc_id: r.notices for r in licences.scan_licences(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(1, 5)] == [["MIT"], ["CC0-1.0"], [], []]
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (205, 200), (200, 210)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
