@@ -46,6 +46,21 @@ def test_toxic_sentences_are_found_in_place(spark, toxic_model):
     assert toxicity.score(docs.limit(0), toxic_model).collect() == []
 
 
+@pytest.mark.parametrize("letters, insult, stop", [("山川石木水火土金天地", "虫虫鬼", "。"), ("กขคงจฉชซฌญ", "ฮฬฮฬ", "\n"), ("абвгдежзик", "щъыэюя", ". ")])
+def test_toxic_words_are_found_inside_long_runs(spark, letters, insult, stop):
+    # Made up: random letters, and an insult that no language has.
+    rng = np.random.default_rng(3)
+    lines = [["".join(rng.choice(list(letters), 24)) for _ in range(4)] for _ in range(240)]
+    for i in range(0, 240, 3):
+        lines[i][2] = lines[i][2][: 10 + i % 9] + insult + lines[i][2][10 + i % 9 :]
+    docs = documents(spark, [stop.join(text) for text in lines])
+    labels = spark.createDataFrame([(i + 1, int(i % 3 == 0)) for i in range(160)], "doc_id long, toxic int")
+    rows = {r.doc_id: r for r in toxicity.score(docs, toxicity.fit(toxicity.examples(docs, labels))).collect()}
+    assert [rows[i + 1].predicted for i in range(160, 240)] == [int(i % 3 == 0) for i in range(160, 240)]
+    (found,) = rows[163].offending
+    assert stop.join(lines[162])[found.start : found.end] == lines[162][2]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ["grumpf"])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
