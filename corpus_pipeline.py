@@ -3,7 +3,7 @@
 Each stage takes the documents its predecessor kept and decides on all of
 them: toxic documents go, lines that earlier documents hold are cut, one
 document of each near-duplicate group stays, low-quality text is thinned out
-until languages and quality meet their target shares, and what remains is
+until it makes up no more than its largest share, and what remains is
 encoded.  Every stage's result is written as Parquet before the next begins,
 so a lost executor never repeats earlier stages.
 """
@@ -35,9 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats and thins out documents until the domains have their target shares."""
+    """Thins out low-quality text that exceeds its largest share, and repeats other documents in its place."""
     labelled = mixing.labelled_domains(docs, read_table(spark, sf_dir, "labels"))
-    rates = mixing.document_rates(docs, labelled, {mixing.LOW_QUALITY: mixing.LOW_QUALITY_SHARE})
+    rates = mixing.document_rates(docs, labelled, {}, {mixing.LOW_QUALITY: mixing.LOW_QUALITY_SHARE})
     return mixing.resampled(docs, rates)
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from types import MappingProxyType
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ MAX_EXAMPLE_CHARS = 20_000
 MAX_STEPS = 40
 TOLERANCE = 1e-3
 N_FEATURES = 256 + 3
-# Low-quality text may make up this share of the mixed corpus; languages keep their proportions.
+# Low-quality text may make up at most this share of the mixed corpus; languages keep their proportions.
 LOW_QUALITY = "low quality"
 LOW_QUALITY_SHARE = 0.03
 
@@ -167,13 +168,18 @@ def totals(members: DataFrame, steps: np.ndarray, domains: int) -> np.ndarray:
     return out
 
 
-def solve(members: DataFrame, domains: list[str], shares: Mapping[str, float]) -> np.ndarray:
+def solve(
+    members: DataFrame, domains: list[str], shares: Mapping[str, float], limits: Mapping[str, float] = MappingProxyType({}),
+) -> np.ndarray:
     """The steps that bring the domains to their target shares of the present tokens.
 
-    Domains that ``shares`` does not name split the rest in their present proportions.
+    A domain in ``limits`` keeps its present share if that is no greater than its limit, which is its target
+    otherwise.  Domains that neither names split the rest in their present proportions.
     """
     k = len(domains)
     present = totals(members, np.zeros((0, k)), k)
+    held = dict(zip(domains, present / max(present.sum(), 1e-9)))
+    shares = {d: min(limit, held.get(d, 0.0)) for d, limit in limits.items()} | dict(shares)
     named = np.array([d in shares for d in domains])
     wanted = np.array([shares.get(d, 0.0) for d in domains]) * present.sum()
     rest = present[~named].sum()
@@ -190,9 +196,13 @@ def solve(members: DataFrame, domains: list[str], shares: Mapping[str, float]) -
     return steps
 
 
-def document_rates(texts: DataFrame, labelled: DataFrame, shares: Mapping[str, float]) -> DataFrame:
+def document_rates(
+    texts: DataFrame, labelled: DataFrame, shares: Mapping[str, float], limits: Mapping[str, float] = MappingProxyType({}),
+) -> DataFrame:
     """``doc_id``, ``tokens``, ``rate``, ``copies`` and ``memberships`` of every document.
 
+    ``shares`` are the domains' target shares, ``limits`` shares that domains must not exceed.
+
     ``copies`` is the rate rounded up or down by the hash of the id, so that
     it equals the rate on average and never changes between runs.
     """
@@ -203,7 +213,7 @@ def document_rates(texts: DataFrame, labelled: DataFrame, shares: Mapping[str, f
         members = memberships(texts, model).withColumn("rate", F.lit(1.0))
     else:
         members = memberships(texts, model).checkpoint()
-        steps = solve(members, domains, shares)
+        steps = solve(members, domains, shares, limits)
 
         def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -242,4 +252,4 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rates of all documents for a corpus with little low-quality text."""
     documents = read_table(spark, tables_dir, "documents")
     labelled = labelled_domains(documents, read_table(spark, tables_dir, "labels"))
-    return document_rates(documents, labelled, {LOW_QUALITY: LOW_QUALITY_SHARE})
+    return document_rates(documents, labelled, {}, {LOW_QUALITY: LOW_QUALITY_SHARE})

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from draftscope.llm import languages, mixing, toxicity
 from draftscope.sources.tables import read_table
 from tests.llm.tables import documents, without_id
@@ -119,6 +120,21 @@ def test_rates_meet_the_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == rates.agg(F.sum("copies")).first()[0] + 1
 
 
+def test_a_clean_corpus_passes_the_mixing_stage_unchanged(spark, scratch):
+    rng = np.random.default_rng(0)
+    for name, every in (("clean", 100), ("poor", 5)):
+        texts = [" ".join("".join(rng.choice(list("xyz" if i % every == 0 else "abc"), 5)) for _ in range(40)) for i in range(400)]
+        docs = documents(spark, texts)
+        labels = docs.select("doc_id", F.when((F.col("doc_id") - 1) % every == 0, 0).otherwise(1).alias("quality"))
+        labels.write.parquet(f"{scratch}/{name}/labels.parquet")
+        mixed = corpus_pipeline.mix_domains(spark, docs, f"{scratch}/{name}").groupBy("text").count().collect()
+        poor = sum(r["count"] for r in mixed if "x" in r.text)
+        if name == "clean":
+            assert len(mixed) == 400 and all(r["count"] == 1 for r in mixed)
+        else:
+            assert poor < 30
+
+
 def test_without_labels_all_rates_are_one(spark):
     docs = documents(spark, ["a", None])
     labelled = spark.createDataFrame([], "doc_id long, domain string")
