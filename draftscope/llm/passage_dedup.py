@@ -43,8 +43,9 @@ PHRASE = 13
 ANCHOR = 6
 SHARD_CHARS = 4_000_000
 SHARDS_PER_BUCKET = 8
-# Phrases of one automaton. Each distinct word becomes a character, of which there are 1.1 million.
-AUTOMATON_PHRASES = 1 << 16
+# Phrases of one automaton, and characters that stand for one of its words.
+AUTOMATON_PHRASES = 1 << 15
+DIGITS = 2
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -186,10 +187,14 @@ def _recurring_phrases(messages: pa.Table) -> pa.Table:
     )
 
 
-def _characters(codes: np.ndarray) -> str:
-    """A text of one character for each number, leaving out the surrogates."""
-    points = codes + 1
-    return (points + 0x800 * (points >= 0xD800)).astype("<u4").tobytes().decode("utf-32-le")
+def _spelled(codes: np.ndarray, base: int) -> str:
+    """``DIGITS`` characters for each code, from a range of their own for each digit.
+
+    A node of the automaton looks through its branches one by one; so it has
+    at most ``base`` of them.
+    """
+    digits = codes[:, None] // base ** np.arange(DIGITS) % base
+    return (1 + digits + base * np.arange(DIGITS)).astype("<u4").tobytes().decode("utf-32-le")
 
 
 def covered_words(texts: ShardTexts, places: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -203,19 +208,21 @@ def covered_words(texts: ShardTexts, places: np.ndarray, firsts: np.ndarray) ->
     for i in range(0, places.size, AUTOMATON_PHRASES):
         phrases = words[places[i : i + AUTOMATON_PHRASES, None].astype(np.int64) + np.arange(PHRASE)]
         known, codes = np.unique(phrases, return_inverse=True)
-        patterns = _characters(codes.ravel() + 1)
-        code_of = np.zeros(len(numbers), dtype=np.int64)
+        base = int(known.size ** (1 / DIGITS)) + 2
+        patterns, length = _spelled(codes.ravel() + 1, base), PHRASE * DIGITS
+        code_of = np.zeros(len(numbers), dtype=np.int64)  # words of no phrase share code 0
         code_of[known] = np.arange(known.size) + 1
-        stream = _characters(code_of[words])
+        stream = _spelled(code_of[words], base)
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for j, first in enumerate(firsts[i : i + AUTOMATON_PHRASES].tolist()):
-            automaton.add_word(patterns[j * PHRASE : (j + 1) * PHRASE], first)
+            automaton.add_word(patterns[j * length : (j + 1) * length], first)
         automaton.make_automaton()
         for row in np.flatnonzero(texts.has_id & (np.diff(texts.begins) >= PHRASE)).tolist():
             begin, end, own = int(texts.begins[row]), int(texts.begins[row + 1]), int(texts.ids[row])
-            found = [at for at, first in automaton.iter(stream, begin, end) if first < own]
+            # The automaton copies the whole text it is given, so it gets no more than the document.
+            found = [at for at, first in automaton.iter(stream[begin * DIGITS : end * DIGITS]) if first < own]
             if found:
-                last = np.array(found)
+                last = begin + np.array(found) // DIGITS
                 marks[last - PHRASE + 1] += 1
                 marks[last + 1] -= 1
     return np.cumsum(marks)[:-1] > 0
