@@ -114,24 +114,29 @@ class _Format:
     envelope: list[Field]
 
     def parse(self, body: Column) -> Column:
-        """The body parsed as the only element of a list.
+        """The body parsed as the middle one of three elements of a list.
 
-        The parser stops after the first complete value; inside a list,
-        anything that follows the document is an error or a second element.
+        The parser stops after the first complete value, and a body can close
+        the list that it stands in.  The elements around it hold the body's
+        digest, which no body can contain itself: if anything but one document
+        lies between them, they do not both stay in place.
         """
+        document = schemas.spark_schema(self.envelope, wire=True)
         wire = T.StructType([
-            T.StructField("documents", T.ArrayType(schemas.spark_schema(self.envelope, wire=True))),
+            T.StructField("documents", T.ArrayType(T.StructType([*document.fields, T.StructField("edge", T.StringType())]))),
             T.StructField(schemas.CORRUPT_COLUMN, T.StringType()),
         ])
+        edge = F.concat(F.lit('{"edge":"'), F.md5(body), F.lit('"}'))
         return F.from_json(
-            F.concat(F.lit('{"documents":['), body, F.lit("]}")), wire,
+            F.concat(F.lit('{"documents":['), edge, F.lit(","), body, F.lit(","), edge, F.lit("]}")), wire,
             JSON_OPTIONS | {"columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN},
         )
 
-    def document(self, listed: Column) -> Column:
+    def document(self, listed: Column, body: Column) -> Column:
         """The document of a parsed body; null if the body is not exactly one."""
-        one = listed[schemas.CORRUPT_COLUMN].isNull() & (F.size(listed["documents"]) == 1)
-        return F.when(one, F.get(listed["documents"], F.lit(0)))
+        first, document, last = (F.get(listed["documents"], F.lit(i)) for i in range(3))
+        in_place = (F.size(listed["documents"]) == 3) & (first["edge"] == last["edge"]) & (last["edge"] == F.md5(body))
+        return F.when(listed[schemas.CORRUPT_COLUMN].isNull() & in_place, document)
 
     def corrupt(self, parsed: Column) -> Column:
         return parsed.isNull() | ~numbers_ok(self.envelope, parsed)
@@ -195,7 +200,7 @@ def judge(payloads: DataFrame, endpoints: tuple[str, ...] = schemas.ENDPOINTS, b
         staged = payloads.select("*", F.inline(F.array(F.struct(*parsed_cols))))
     else:
         staged = payloads.select("*", *parsed_cols)
-    staged = staged.withColumns({f"_parsed_{n}": FORMATS[n].document(F.col(f"_parsed_{n}")) for n in endpoints})
+    staged = staged.withColumns({f"_parsed_{n}": FORMATS[n].document(F.col(f"_parsed_{n}"), body) for n in endpoints})
     verdict = verdict_of(endpoint, body, {n: F.col(f"_parsed_{n}") for n in endpoints})
     return staged.withColumn("verdict", verdict)
 

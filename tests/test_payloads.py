@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,32 @@ def test_decoded_sequence_rows_match_reference(spark, small_dir):
     assert got == sorted(want)
 
 
+def test_history_rows_equal_their_bodies(spark, small_dir):
+    raw = tables.match_payloads(spark, small_dir).where("endpoint = 'history'").collect()
+    want = {}
+    for r in raw:
+        verdict, page = brute.judge(r.endpoint, r.body)
+        if verdict == "valid":
+            skill = re.search(r"(?:^|&)skill=(\d+)(?:&|$)", r.request)
+            for position, m in enumerate(page["matches"]):
+                players = [(p["account_id"], p["player_slot"], p["hero_id"]) for p in m["players"]]
+                fields = ("match_id", "match_seq_num", "start_time", "lobby_type", "radiant_team_id", "dire_team_id")
+                want[r.payload_id, position] = (int(skill[1]) if skill else None, *(m[f] for f in fields), players)
+    rows = Q.ingest_history_pages(spark, small_dir).collect()
+    assert {(r.payload_id, r.position): (*r[2:9], [tuple(p) for p in r.players]) for r in rows} == want and want
+
+
+def test_quality_report_equals_a_direct_count(spark, odd_dir):
+    groups = {}
+    for r in tables.match_payloads(spark, odd_dir).collect():
+        groups.setdefault((r.endpoint, brute.judge(r.endpoint, r.body)[0]), []).append(r)
+    want = {
+        key: (len(rows), len({r.body for r in rows} - {None}), min(r.fetched_at for r in rows), max(r.fetched_at for r in rows))
+        for key, rows in groups.items()
+    }
+    assert {(r.endpoint, r.verdict): tuple(r)[2:] for r in Q.payload_quality_report(spark, odd_dir).collect()} == want
+
+
 def test_decoded_details_match_reference(spark, small_dir):
     got = sorted((r.payload_id, r.match_id, tuple(r.hero_ids)) for r in Q.ingest_match_details(spark, small_dir).collect())
     want = []
@@ -171,7 +198,10 @@ def test_upsert_tie_breaks(spark):
 def test_only_one_complete_document_is_valid(spark):
     # Made-up bodies: a valid page, alone and with something around it.
     page = '{"matches": []}'
-    bodies = [page, f" {page} ", f"{page} junk", page + page, f"{page}, {page}", page + "}", "{'matches': []}", "null", "[" + page + "]"]
+    bodies = [page, f" {page} ", f"{page} junk", page + page, f"{page}, {page}", page + "}", "{'matches': []}", "null", "[" + page + "]",
+              # Bodies that close the list around them, and open it again.
+              page + "]}", page + "]} any text", page + '],"x":[{}', page + '],"documents":[' + page, page + '],"documents":[{},' + page,
+              page + '],"documents":[{"edge":"1"},' + page + ',{"edge":"1"}]}']
     rows = [(i, "sequence", b) for i, b in enumerate(bodies)] + [(99, None, page)]
     payloads = spark.createDataFrame(rows, "payload_id long, endpoint string, body string")
     verdicts = {r.payload_id: r.verdict for r in P.validate_payloads(payloads).collect()}
