@@ -80,16 +80,18 @@ def all_not_null(columns: Sequence[str]) -> Column:
     return cond
 
 
-def whole_number_param(query: str | Column, name: str) -> Column:
-    """Whole-number value of parameter ``name`` in a URL query string, else null."""
+def whole_number_param(query: str | Column, name: str, kind: str = "int") -> Column:
+    """Whole-number value of parameter ``name`` in a URL query string, else null; ``kind`` is int or bigint."""
     raw = F.regexp_extract(_col(query), rf"(?:^|&){name}=([^&]*)", 1)
     as_double = raw.try_cast("double")
+    # Doubles hold every whole number up to 2**53.
+    largest = 2147483647.0 if kind == "int" else 9007199254740992.0
     ok = (
         F.regexp_like(raw, F.lit(r"^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$"))
-        & (F.abs(as_double) <= F.lit(2147483647.0))
+        & (F.abs(as_double) <= F.lit(largest))
         & ((as_double % F.lit(1.0)) == F.lit(0.0))
     )
-    return F.when(ok, as_double.cast("int"))
+    return F.when(ok, as_double.cast(kind))
 
 
 def match_bucket(match_id: str | Column = "match_id", seed: int = 1234, buckets: int = 100) -> Column:

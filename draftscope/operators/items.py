@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from draftscope.operators.catalog import join_names
 from draftscope.operators.players import decided_players, unnest_players
 from draftscope.schemas import ITEM_SLOTS
+from draftscope.session import checkpoint_root
 
 EMPTY_SLOT = 0
 
@@ -56,3 +57,57 @@ def item_win_rates(matches: DataFrame, items: DataFrame) -> DataFrame:
         "wins",
         (F.col("wins") / F.col("holders")).alias("win_rate"),
     )
+
+
+def item_sets(matches: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Sets of two or more items that at least ``min_share`` of all players hold together.
+
+    Sets are pruned by support: only items, then only pairs of items that
+    reach the share by themselves can be part of a larger set that does.  With
+    six slots a player, at most ``6 / min_share`` items and ``15 / min_share``
+    pairs do, so both lists are small whatever the number of players.
+
+    Players who hold the same items are counted together before their sets
+    are spelled out.
+    """
+    checkpoint_root(matches.sparkSession)  # names the shared folder before the first checkpoint
+    players = decided_players(unnest_players(matches, ["player_slot"] + ITEM_SLOTS, ("match_id", "radiant_win")))
+    held = F.array_sort(F.array_distinct(F.filter(slot_array(), lambda i: i.isNotNull() & (i != EMPTY_SLOT))))
+    totals = (F.sum("holders").alias("holders"), F.sum("wins").alias("wins"))
+    baskets = (
+        players.select(held.alias("basket"), F.lit(1).alias("holders"), F.col("won").cast("bigint").alias("wins"))
+        .groupBy("basket").agg(*totals).checkpoint()
+    )
+    everyone = baskets.agg(F.sum("holders")).first()[0] or 0
+    # A share is compared as a quotient, as it is returned.
+    often = F.col("holders") / F.lit(everyone) >= min_share
+
+    single = baskets.select(F.explode("basket").alias("item"), "holders").groupBy("item").agg(F.sum("holders").alias("holders"))
+    frequent = sorted((r.item, r.holders) for r in single.where(often).collect())
+    ids = F.array(*[F.lit(i).cast("bigint") for i, _ in frequent]).cast("array<bigint>")
+    shares = F.array(*[F.lit(n / everyone) for _, n in frequent]).cast("array<double>")
+    # From here on an item is its place in the list of frequent ones.
+    known = F.filter(F.transform("basket", lambda i: F.array_position(ids, i).cast("int")), lambda place: place > 0)
+    reduced = baskets.select(known.alias("basket"), "holders", "wins").where(F.size("basket") > 1).groupBy("basket").agg(*totals)
+
+    def pairs(places: Column) -> Column:
+        codes = F.transform(places, lambda a: F.transform(F.filter(places, lambda b: b > a), lambda b: a * len(frequent) + b))
+        return F.flatten(codes)
+
+    counted = reduced.select(F.explode(pairs(F.col("basket"))).alias("pair"), "holders").groupBy("pair").agg(F.sum("holders").alias("holders"))
+    together = [r.pair for r in counted.where(often).select("pair").collect()]
+
+    # Each number spells out one subset: bit i says whether it has the item at i.
+    chosen = F.expr("filter(basket, (place, i) -> getbit(subset, i) = 1)")
+    subsets = (
+        reduced.select("*", F.explode(F.expr("sequence(3L, shiftleft(1L, size(basket)) - 1)")).alias("subset"))
+        .select(chosen.alias("places"), "holders", "wins")
+        .where((F.size("places") > 1) & F.forall(pairs(F.col("places")), lambda pair: pair.isin(together)))
+        .groupBy("places").agg(*totals).where(often)
+    )
+    support = F.col("holders") / F.lit(everyone)
+    expected = F.aggregate("places", F.lit(1.0), lambda product, place: product * F.get(shares, place - 1))
+    return subsets.select(
+        F.transform("places", lambda place: F.get(ids, place - 1)).alias("items"), "holders", support.alias("support"),
+        (support / expected).alias("lift"), "wins", (F.col("wins") / F.col("holders")).alias("win_rate"),
+    )

@@ -52,3 +52,31 @@ c as (select item_id, count(*) as holders, sum(case when won then 1 else 0 end):
 select c.item_id, i.localized_name, i.cost, c.holders, c.wins, c.wins / c.holders as win_rate
 from c join item_catalog i on i.id = c.item_id
 """
+
+
+def item_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of items that at least one in a hundred players hold together, and how often their holders win."""
+    return ops.item_sets(tables.matches(spark, tables_dir))
+
+
+ITEM_COMBINATIONS_SQL = """
+with p as (
+  select u.p as s, radiant_win = (u.p.player_slot < 128) as won
+  from matches, unnest(players) as u(p)
+  where radiant_win is not null and u.p.player_slot is not null),
+b as (
+  select won, list_sort(list_distinct(list_filter(
+    [s.item_0, s.item_1, s.item_2, s.item_3, s.item_4, s.item_5], lambda x: x is not null and x <> 0))) as basket from p),
+n as (select count(*) as n from b),
+share as (select i, count(*) / any_value(n.n) as share from (select unnest(basket) as i from b), n group by i),
+subsets as (
+  select won, list_filter(basket, lambda x, i: (mask >> (i - 1)) & 1 = 1) as items
+  from b, range(64) as m(mask) where mask < (1 << len(basket)) and bit_count(mask) > 1),
+c as (
+  select items, count(*) as holders, count(*) filter (won) as wins from subsets group by items
+  having count(*) >= 0.01 * (select n from n)),
+e as (
+  select items, product(share) as expected
+  from (select items, unnest(items) as i from c) join share using (i) group by items)
+select items, holders, holders / n, holders / n / expected, wins, wins / holders from c join e using (items), n
+"""
