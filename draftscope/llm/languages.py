@@ -29,7 +29,7 @@ from draftscope.sources.tables import read_table
 
 UNDETERMINED = "und"
 # Bounds of the sample a model learns from: about so many texts a language,
-# none longer than this many characters.
+# of each no more than this many characters.
 MAX_TEXTS = 2_000
 MAX_TEXT_CHARS = 20_000
 # A three-byte context must have been seen this often to be kept.
@@ -101,8 +101,8 @@ def _blend(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
 
 def fit(texts: DataFrame, max_texts: int = MAX_TEXTS) -> ContextTrees:
     """Context trees of every non-null ``lang``, from about ``max_texts`` texts each."""
-    known = texts.select("doc_id", "lang", "text").where("lang is not null").where(
-        F.length("text").between(1, MAX_TEXT_CHARS)
+    known = texts.where("lang is not null and text != ''").select(
+        "doc_id", "lang", F.substring("text", 1, MAX_TEXT_CHARS).alias("text")
     )
     sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:

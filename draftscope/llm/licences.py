@@ -35,13 +35,16 @@ EQUIVALENT = (
     ("organisation", "organization"),
     ("http://", "https://"),
 )
-COPYRIGHT_LINE = r"(?m)^\W*(?:(?:copyright|\(c\)|©)\W*(?:\(c\)|©|\d{4}|yyyy|year)[^\n]*|all rights reserved\W*)$"
+# Every part that can match long stretches ends at a letter or a line end, or is bounded, so that the time grows with the
+# length of the text alone.
+_SIGN = r"(?:copyright|\(c\)|©)[^\p{L}\p{N}_©]{0,40}(?:\(c\)|©|\d{4}|yyyy|year)"
+COPYRIGHT_LINE = rf"(?md)^[^\p{{L}}\p{{N}}_\n]{{0,40}}(?:{_SIGN}[^\n]*|all rights reserved[^\p{{L}}\p{{N}}_\n]*)$"
 
 
 # A copyright statement that the first words of a licence or notice follow in the same line.  A name may be wrapped
 # into the next line; the Free Software Foundation's address may take more.
 STATEMENT = (
-    r"(?:copyright|\(c\)|©)\W*(?:\(c\)|©|\d{4}|yyyy|year)(?:[^\n]{0,300}?|[^\n]{0,100}\n[^\n.;:]{1,80}?|[\d\W]*free\s+software\s+foundation[^@]{0,150}?)"
+    _SIGN + r"(?:[^\n]{0,300}?|[^\n]{0,100}\n[^\n.;:]{1,80}?|[^\p{L}_]{0,200}free\s+software\s+foundation[^@]{0,150}?)"
     r"\b(?<!\b(?:not|never|longer)\s)(?=(?:" + "|".join(words.replace(" ", r"\s+") for words in OPENINGS) + r")\b)"
 )
 

@@ -12,20 +12,21 @@ size, so no task holds a whole list.
 
 Defined results: vectors that are null, zero or hold null or non-finite
 components neither ask nor answer.  Rows that share an id are one vector.
-Equal scores go to the smaller id.  With fewer than ``k`` candidates all are
-returned.
+Vectors of different lengths are never compared.  Equal scores go to the
+smaller id.  With fewer than ``k`` candidates all are returned.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from draftscope.llm.vectors import blocks, matrix, sample, usable
+from draftscope.llm.vectors import blocks, by_length, matrix, sample, usable
 from draftscope.sources.tables import read_table
 
 NEIGHBOURS = 20
@@ -65,13 +66,16 @@ def fit(vectors: DataFrame, lists: int = LISTS, rounds: int = 8) -> Index:
     return Index(centroids, rotation)
 
 
-def _visits(vectors: DataFrame, index: Index, lists: int) -> DataFrame:
-    """Each vector with the ``lists`` lists nearest to it."""
+def _visits(vectors: DataFrame, index: Index, lists: int, sizes: np.ndarray | None = None, least: int = 0) -> DataFrame:
+    """Each vector with the ``lists`` lists nearest to it, and further ones until they hold ``least`` vectors."""
     shared = vectors.sparkSession.sparkContext.broadcast(index.centroids)
 
     def nearest(rows: pd.Series) -> pd.Series:
-        near = matrix(rows) @ shared.value.T
-        return pd.Series(list(np.argsort(-near, axis=1, kind="stable")[:, :lists].astype(np.int32)))
+        order = np.argsort(-(matrix(rows) @ shared.value.T), axis=1, kind="stable").astype(np.int32)
+        if sizes is None:
+            return pd.Series(list(order[:, :lists]))
+        short = (np.cumsum(sizes[order], axis=1) < least).sum(axis=1)
+        return pd.Series([row[: max(lists, n + 1)] for row, n in zip(order, short)])
 
     return vectors.withColumn("list", F.explode(F.pandas_udf(nearest, "array<int>")("embedding")))
 
@@ -138,11 +142,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
 
     A query is not its own neighbour: the vector of the same id is left out.
     """
-    vectors, queries = usable(vectors), usable(queries)
+    queries = usable(queries)
+    found = [
+        _nearest_of_length(same, queries.where(F.size("embedding") == length), k, visited)
+        for length, same in by_length(usable(vectors)).items()
+    ]
+    schema = "query_id long, rank int, vec_id long, score double"
+    return reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame([], schema)
+
+
+def _nearest_of_length(vectors: DataFrame, queries: DataFrame, k: int, visited: float) -> DataFrame:
     index = fit(vectors)
     lists = len(index.centroids)
     placed = _visits(vectors, index, 1)
-    asked = _visits(queries, index, max(1, int(np.ceil(lists * visited))))
+    held = np.zeros(lists, dtype=np.int64)
+    for row in placed.groupBy("list").count().collect():  # one row for each of the few lists
+        held[row["list"]] = row["count"]
+    # A query finds itself too, so it needs one vector more.
+    asked = _visits(queries, index, max(1, int(np.ceil(lists * visited))), held, k + 1)
     # One row per list: how many blocks its members and its queries fill.
     members = placed.groupBy("list").agg(blocks(F.count("*"), CANDIDATE_BLOCK).alias("member_blocks"))
     askers = asked.groupBy("list").agg(blocks(F.count("*"), QUERY_BLOCK).alias("query_blocks"))

@@ -19,13 +19,15 @@ vector, and each of them gets its result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftscope.llm.components import connected_components
-from draftscope.llm.vectors import blocks, matrix, sample, usable
+from draftscope.llm.vectors import blocks, by_length, matrix, sample, usable
 from draftscope.session import checkpoint_root
 from draftscope.sources.tables import read_table
 
@@ -60,7 +62,7 @@ def _described(vectors: DataFrame, points: np.ndarray) -> DataFrame:
     return vectors.withColumn("near", F.pandas_udf(nearest, "array<int>")("embedding"))
 
 
-def compare(pivot: int, a: pd.DataFrame, b: pd.DataFrame, same: bool, n_pivots: int) -> pd.DataFrame:
+def compare(pivot: int, a: pd.DataFrame, b: pd.DataFrame, same: bool) -> pd.DataFrame:
     """Links between two blocks of a pivot's list.
 
     Returns ``vec_id``, ``root`` (the smallest vector it is connected to
@@ -70,19 +72,19 @@ def compare(pivot: int, a: pd.DataFrame, b: pd.DataFrame, same: bool, n_pivots:
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     y /= np.linalg.norm(y, axis=1, keepdims=True)
     near_x, near_y = (np.stack(t["near"].to_numpy()) for t in (a, b))
-    holds_x, holds_y = (np.zeros((len(n), n_pivots), dtype=np.float32) for n in (near_x, near_y))
-    np.put_along_axis(holds_x, near_x.astype(np.int64), 1, axis=1)
-    np.put_along_axis(holds_y, near_y.astype(np.int64), 1, axis=1)
-    shared = holds_x @ holds_y.T
-    # Candidates also share no pivot before this one: that list has them.
-    earlier = holds_x[:, :pivot] @ holds_y[:, :pivot].T
-    i, j = np.nonzero((shared >= min(SHARED, near_x.shape[1])) & (earlier == 0) & ((x @ y.T) >= COSINE - 1e-9))
+    # Few pairs are close enough, so pivots are counted for these alone.
+    i, j = np.nonzero((x @ y.T) >= COSINE - 1e-9)
     if same:
         i, j = i[i < j], j[i < j]
-    exact = np.empty(i.size)
+    kept = np.empty(i.size, dtype=bool)
     for k in range(0, i.size, 1 << 16):
-        exact[k : k + (1 << 16)] = np.einsum("ij,ij->i", x[i[k : k + (1 << 16)]], y[j[k : k + (1 << 16)]])
-    i, j = i[exact >= COSINE], j[exact >= COSINE]
+        p, q = i[k : k + (1 << 16)], j[k : k + (1 << 16)]
+        shared = (near_x[p][:, :, None] == near_y[q][:, None, :]).any(axis=2)
+        # Candidates also share no pivot before this one: that list has them.
+        earlier = (shared & (near_x[p] < pivot)).any(axis=1)
+        exact = np.einsum("ij,ij->i", x[p], y[q])
+        kept[k : k + (1 << 16)] = (shared.sum(axis=1) >= min(SHARED, near_x.shape[1])) & ~earlier & (exact >= COSINE)
+    i, j = i[kept], j[kept]
     ids = np.concatenate([a["vec_id"], b["vec_id"]]).astype(np.int64)
     copies = np.concatenate([a["copies"], b["copies"]])
     ends = np.concatenate([i, j if same else j + len(a)]), np.concatenate([j if same else j + len(a), i])
@@ -107,7 +109,6 @@ def linked(entries: DataFrame, points: np.ndarray) -> DataFrame:
         "pivot", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
         "block", "vec_id", "copies", "embedding", "near",
     )
-    n_pivots = len(points)
 
     def meet(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         pivot, first, second = key
@@ -115,16 +116,14 @@ def linked(entries: DataFrame, points: np.ndarray) -> DataFrame:
         if not len(a) or not len(b):
             return pd.DataFrame({"vec_id": [], "root": [], "links": []})
         if first != second:
-            return compare(pivot, a, b, False, n_pivots)
-        return compare(pivot, a, a, True, n_pivots)
+            return compare(pivot, a, b, False)
+        return compare(pivot, a, a, True)
 
     return met.groupBy("pivot", "first", "second").applyInPandas(meet, "vec_id long, root long, links long")
 
 
-def near_duplicates(vectors: DataFrame) -> DataFrame:
-    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every vector."""
-    checkpoint_root(vectors.sparkSession)
-    fine = usable(vectors)
+def _grouped(fine: DataFrame) -> DataFrame:
+    """``vec_id``, ``n_links`` and ``component_id`` of comparable vectors of one length."""
     entries = fine.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
     points = pivots(entries, entries.count())
     found = linked(entries, points).checkpoint()
@@ -137,7 +136,16 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
             F.coalesce("component", "vec_id").alias("component_id"),
         )
     )
-    of_fine = fine.join(entry, "embedding").select("vec_id", "n_links", "component_id")
+    return fine.join(entry, "embedding").select("vec_id", "n_links", "component_id")
+
+
+def near_duplicates(vectors: DataFrame) -> DataFrame:
+    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every vector."""
+    checkpoint_root(vectors.sparkSession)
+    fine = usable(vectors)
+    groups = [_grouped(same) for same in by_length(fine).values()]
+    none = fine.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    of_fine = reduce(DataFrame.unionByName, groups) if groups else none
     return (
         vectors.select(F.col("vec_id").cast("long").alias("vec_id")).join(of_fine, "vec_id", "left")
         .select(

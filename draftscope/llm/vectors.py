@@ -12,21 +12,26 @@ def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the vectors that can be compared.
 
     Leaves out null ids, null, empty and all-zero vectors and those with null
-    or non-finite components.  If lengths differ, only the most frequent one
-    stays (of equally frequent ones the greatest).  Rows that share an id are
-    one vector, the smallest of them.
+    or non-finite components.  Rows that share an id are one vector, the
+    smallest of them.
     """
     x = F.col("embedding")
     fine = F.forall(x, lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)) & F.exists(x, lambda v: v != 0)
     kept = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where(
         F.col("vec_id").isNotNull() & x.isNotNull() & fine
     )
-    lengths = kept.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), F.desc("size"))
-    most = lengths.first()
-    kept = kept.where(F.size("embedding") == most["size"]) if most else kept.where("false")
     return kept.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def by_length(vectors: DataFrame) -> dict[int, DataFrame]:
+    """The vectors of each length; only those of equal length can be compared.
+
+    For tables from a few models, each with a length of its own.
+    """
+    lengths = sorted(r.n for r in vectors.select(F.size("embedding").alias("n")).distinct().collect())
+    return {n: vectors if len(lengths) == 1 else vectors.where(F.size("embedding") == n) for n in lengths}
+
+
 def matrix(column: pd.Series) -> np.ndarray:
     """A column of arrays as rows of doubles."""
     return np.stack(column.to_numpy()).astype(np.float64) if len(column) else np.zeros((0, 0))

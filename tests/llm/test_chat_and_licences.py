@@ -1,6 +1,7 @@
 """Chat templates, formatted conversations and the licence scan."""
 
 import textwrap
+import time
 
 import pytest
 
@@ -109,3 +110,13 @@ def test_components(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (205, 200), (200, 210)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == {i: 1 for i in range(2, 41)} | {i: 100 for i in range(101, 160)} | {205: 200, 210: 200}
+
+
+@pytest.mark.parametrize("unit", ["Это длинный русский текст.\n", "这是一个很长的中文文本。", "\n", "\r", "* ", "copyright "])
+def test_licence_scan_takes_time_in_proportion(spark, unit):
+    # The first, short text makes Spark compile what the second one is timed with.
+    for size in (1_000, 1_000_000):
+        docs = documents(spark, [unit * (size // len(unit))])
+        begin = time.monotonic()
+        assert licences.scan_licences(docs).first().licence is None
+    assert time.monotonic() - begin < 20

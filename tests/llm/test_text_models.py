@@ -34,6 +34,12 @@ def toxic_model(spark):
     return toxicity.fit(toxicity.examples(docs, labels))
 
 
+def test_a_language_with_long_texts_only_is_learned(spark):
+    long = "ⴰⵣⵓⵍ ⴼⵍⵍⴰⵡⵏ " * 3_000
+    docs = documents(spark, ["plain words of one language " * 20] * 5 + [long] * 2, ["en"] * 5 + ["zgh"] * 2)
+    assert languages.fit(docs).languages == ["en", "zgh"]
+
+
 def test_toxic_sentences_are_found_in_place(spark, toxic_model):
     text = "Ääh, green paper. Window lamp Grumpf stone! Cloud seven."
     docs = documents(spark, [text, "green paper. cloud", "", None, "...", "lamp stone. " * 5_000]).union(without_id(spark, text))
