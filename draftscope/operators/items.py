@@ -97,6 +97,15 @@ def item_sets(matches: DataFrame, min_share: float = 0.01) -> DataFrame:
     counted = reduced.select(F.explode(pairs(F.col("basket"))).alias("pair"), "holders").groupBy("pair").agg(F.sum("holders").alias("holders"))
     together = [r.pair for r in counted.where(often).select("pair").collect()]
 
+    # Items without a frequent partner in their basket are in no set; most baskets shrink and coincide.
+    def paired(place: Column) -> Column:
+        return F.exists("basket", lambda b: (F.least(place, b) * len(frequent) + F.greatest(place, b)).isin(together) & (place != b))
+
+    reduced = (
+        reduced.select(F.filter("basket", paired).alias("basket"), "holders", "wins").where(F.size("basket") > 1)
+        .groupBy("basket").agg(*totals)
+    )
+
     # Each number spells out one subset: bit i says whether it has the item at i.
     chosen = F.expr("filter(basket, (place, i) -> getbit(subset, i) = 1)")
     subsets = (
