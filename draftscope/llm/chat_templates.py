@@ -35,12 +35,17 @@ def unescape(text: str) -> str:
     return text
 
 
+def _length(value: Any) -> int:
+    """Entries of a list or mapping, else characters as shown; 0 for a missing value."""
+    return len(value) if isinstance(value, (Mapping, list, tuple)) else len(_shown(value))
+
+
 FILTERS: dict[str, Callable[[Any], Any]] = {
     "escape": lambda v: escape(_shown(v)),
     "trim": lambda v: _shown(v).strip(),
     "lower": lambda v: _shown(v).lower(),
     "upper": lambda v: _shown(v).upper(),
-    "length": len,
+    "length": _length,
 }
 
 
@@ -226,13 +231,17 @@ def _key(value: Any, name: str) -> Any:
     return value.get(name) if isinstance(value, Mapping) else None
 
 
+def _sum(a: Any, b: Any) -> Any:
+    return a + b if type(a) is type(b) is int else _shown(a) + _shown(b)
+
+
 _BINARY: dict[str, Callable[[Callable, Callable], Callable]] = {
     "or": lambda a, b: lambda env: a(env) or b(env),
     "and": lambda a, b: lambda env: a(env) and b(env),
     "==": lambda a, b: lambda env: a(env) == b(env),
     "!=": lambda a, b: lambda env: a(env) != b(env),
     "in": lambda a, b: lambda env: a(env) in (b(env) or ()),
-    "+": lambda a, b: lambda env: a(env) + b(env) if type(a(env)) is type(b(env)) is int else _shown(a(env)) + _shown(b(env)),
+    "+": lambda a, b: lambda env: _sum(a(env), b(env)),
 }
 
 

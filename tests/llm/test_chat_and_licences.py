@@ -20,6 +20,16 @@ def test_template_language():
     assert compile_template("{{ x.__class__ }}")({"x": "text"})[0] == ""
 
 
+def test_each_side_of_a_sum_is_computed_once():
+    assert compile_template("{{ " + " + ".join(["a"] * 100) + " }}")({"a": 2})[0] == "200"
+    assert compile_template("{{ a + 1 }}")({"a": "x"})[0] == "x1"
+
+
+def test_length():
+    template = compile_template("{{ a | length }}")
+    assert [template({"a": a})[0] for a in (None, "abc", [1, 2], {"k": 1}, 12)] == ["0", "3", "2", "1", "2"]
+
+
 def test_constants_are_folded():
     (text,) = fold(parse("a{{ 'b' + 'c' | upper }}{% if 1 == 1 %}d{% else %}{{ x }}{% endif %}")).parts
     assert (text.kind, text.value) == ("text", "abCd")
