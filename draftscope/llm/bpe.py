@@ -38,6 +38,8 @@ from draftscope.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 END = "</w>"
 MAX_CACHED = 300_000
+# Pairs of neighbouring tokens whose verdict is remembered.
+MAX_PAIRS = 2_000_000
 NEVER = 1 << 60
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 # str.split() also splits at these four control characters, which are not white space in Unicode.
@@ -103,17 +105,20 @@ class WordEncoder:
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """Token ids of every word, given in byte characters."""
+        if len(self.follows) > MAX_PAIRS:
+            self.follows.clear()
         follows, find, known = self.follows, self.usable.get, self.follows.get
         encoded: dict[str, list[int]] = {}
         # The trie path to the last word: the last token of each prefix, and where that token begins.
         last, begin = [-1], [0]
         before = ""
 
-        def ending(text: str, end: int) -> tuple[int, int]:
+        def ending(text: str, end: int, stop: int) -> tuple[int, int]:
+            """The last token of ``text[:stop]``, which begins before ``end``, and where it begins."""
             start = end
             while start:
                 start -= 1
-                token = find(text[start:])
+                token = find(text[start:stop])
                 if token is not None:
                     if not start:
                         return token, 0
@@ -123,7 +128,7 @@ class WordEncoder:
                         fits = follows[pair] = self._first_merge(last[start], token) is None
                     if fits:
                         return token, start
-            raise ValueError(f"no encoding of {text!r}")
+            raise ValueError(f"no encoding of {text[:stop]!r}")
 
         for word in sorted(words):
             size = len(word)
@@ -132,10 +137,10 @@ class WordEncoder:
                 shared += 1
             del last[shared + 1 :], begin[shared + 1 :]
             for end in range(shared + 1, size):
-                token, start = ending(word[:end], end)
+                token, start = ending(word, end, end)
                 last.append(token)
                 begin.append(start)
-            token, start = ending(word + END, size)
+            token, start = ending(word + END, size, size + len(END))
             ids = [token]
             while start:
                 ids.append(last[start])

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pytest
 from tokenizers import Tokenizer
@@ -33,6 +34,21 @@ def test_texts_encode_and_decode_like_the_library(vocabulary):
         assert decoded == library.decode(want, skip_special_tokens=False)
 
 
+def test_a_word_of_millions_of_letters_takes_seconds(vocabulary):
+    encoder = bpe.TextEncoder(bpe.WordEncoder(vocabulary))
+    started = time.monotonic()
+    ((ids, decoded),) = encoder.encode(["long" * 1_000_000])
+    assert time.monotonic() - started < 60 and decoded.replace(" ", "") == "long" * 1_000_000 + bpe.END
+
+
+def test_forgotten_pairs_change_nothing(vocabulary, monkeypatch):
+    texts = ["some words here", "other words there"]
+    want = [list(bpe.TextEncoder(bpe.WordEncoder(vocabulary)).encode([t])) for t in texts]
+    monkeypatch.setattr(bpe, "MAX_PAIRS", 0)
+    encoder = bpe.TextEncoder(bpe.WordEncoder(vocabulary))
+    assert [list(encoder.encode([t])) for t in texts] == want
+
+
 def test_tables(spark, vocabulary):
     docs = documents(spark, ["two words", None, "", "two words"])
     rows = {r.doc_id: r.tokens for r in bpe.encode_texts(docs, vocabulary).collect()}
