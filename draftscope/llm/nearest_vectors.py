@@ -1,7 +1,8 @@
 """Nearest neighbours by inner product with an adaptive dimension scan.
 
 Every vector belongs to the list of its nearest centroid; a query visits the
-lists nearest to it.  Inside a list, vectors are rotated at random and
+lists nearest to it, as many as a sample needs to reach its neighbours.  The
+number of lists grows with the table.  Inside a list, vectors are rotated at random and
 compared a block of columns at a time.  After each block a hypothesis test
 asks whether the partial distance, scaled up to all dimensions, still leaves
 a candidate among the best found so far; most are given up early.  What
@@ -26,16 +27,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from draftscope.llm.vectors import blocks, by_length, matrix, sample, usable
+from draftscope.llm.vectors import blocks, by_length, directions, matrix, sample, usable
 from draftscope.sources.tables import read_table
 
 NEIGHBOURS = 20
-# The centroids are fitted on at most this many vectors; all vectors are indexed.
-MAX_FITTED = 20_000
-LISTS = 32
-# Share of the lists a query visits.  Vectors without clusters need most of
-# them for nine in ten neighbours; clustered ones do with far fewer.
-VISITED = 7 / 8
+# The centroids are fitted on this many vectors, or so many for each list if that is more; all vectors are indexed.
+FITTED, FITTED_PER_LIST = 20_000, 16
+LEAST_LISTS, MOST_LISTS = 32, 4_096
+# Share of the neighbours whose lists a query must visit, measured with so many vectors of the sample.
+REACHED, ASKED = 0.98, 512
 CANDIDATE_BLOCK, QUERY_BLOCK = 8_192, 1_024
 COLUMNS = 16
 # Strictness of the test, in standard errors of a partial distance.
@@ -44,17 +44,35 @@ DOUBT = 2.1
 
 @dataclass
 class Index:
-    """Centroids of the lists and the random rotation."""
+    """Centroids of the lists, how many of them a query visits, and the random rotation."""
 
     centroids: np.ndarray
+    visited: int
     rotation: np.ndarray
 
 
-def fit(vectors: DataFrame, lists: int = LISTS, rounds: int = 8) -> Index:
+def lists_to_visit(vectors: np.ndarray, centroids: np.ndarray, k: int) -> int:
+    """How many of its nearest lists a query visits to reach ``REACHED`` of its neighbours within ``vectors``.
+
+    The neighbours in the whole table are nearer than those in a sample, so no more lists are needed for them.
+    """
+    asked = vectors[:ASKED]
+    scores = asked @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    k = min(k, len(vectors) - 1)
+    if not k:
+        return len(centroids)
+    near = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    home = (vectors @ centroids.T).argmax(axis=1)
+    place = np.argsort(np.argsort(-(asked @ centroids.T), axis=1, kind="stable"), axis=1)
+    return 1 + int(np.quantile(np.take_along_axis(place, home[near], axis=1), REACHED, method="higher"))
+
+
+def fit(vectors: DataFrame, k: int = NEIGHBOURS, rounds: int = 8) -> Index:
     """Centroids from a bounded sample, by k-means on directions."""
-    points = sample(vectors, MAX_FITTED)
-    if not len(points):
-        return Index(points, np.eye(1))
+    lists = int(np.clip(np.sqrt(vectors.count()) / 4, LEAST_LISTS, MOST_LISTS))
+    found = sample(vectors, max(FITTED, FITTED_PER_LIST * lists))
+    points = directions(found)
     centroids = points[:lists].copy()
     for _ in range(rounds):
         nearest = (points @ centroids.T).argmax(axis=1)
@@ -63,7 +81,7 @@ def fit(vectors: DataFrame, lists: int = LISTS, rounds: int = 8) -> Index:
             if np.linalg.norm(total) > 0:
                 centroids[i] = total / np.linalg.norm(total)
     rotation, _ = np.linalg.qr(np.random.default_rng(7).normal(size=(points.shape[1],) * 2))
-    return Index(centroids, rotation)
+    return Index(centroids, lists_to_visit(found, centroids, k), rotation)
 
 
 def _visits(vectors: DataFrame, index: Index, lists: int, sizes: np.ndarray | None = None, least: int = 0) -> DataFrame:
@@ -87,10 +105,14 @@ def best_matches(
     size = points.shape[1]
     order = np.argsort(ids, kind="stable")
     points, ids = points[order], ids[order]
-    turned_q, turned_p = (queries @ rotation).astype(np.float32), (points @ rotation).astype(np.float32)
-    square_q, square_p = (queries**2).sum(axis=1), (points**2).sum(axis=1)
+    # Partial distances are taken in single precision, so lengths are first brought to at most one.
+    length_q, length_p = np.linalg.norm(queries, axis=1), np.linalg.norm(points, axis=1)
+    unit = length_q * length_p.max()
+    turned_q = (queries / length_q[:, None] @ rotation).astype(np.float32)
+    turned_p = (points / length_p.max() @ rotation).astype(np.float32)
+    square_q, square_p = np.ones(len(queries)), (length_p / length_p.max()) ** 2
     steps = [*range(COLUMNS, size, COLUMNS), size]
-    slack = 1e-5 * np.sqrt(square_q * square_p.max())
+    slack = 1e-5
     score = np.full((len(queries), k), -np.inf)
     found = np.full((len(queries), k), np.iinfo(np.int64).max)
     first, width = 0, 4 * k
@@ -98,7 +120,7 @@ def best_matches(
         # Small tiles first: they set the bar that later ones must pass.
         tile = slice(first, first + width)
         first, width = first + width, min(4 * width, 1_024)
-        bar = score[:, -1] - slack
+        bar = score[:, -1] / unit - slack
         reach = np.where(np.isfinite(bar)[:, None], square_q[:, None] + square_p[tile] - 2 * bar[:, None], np.inf)
         part = np.zeros(reach.shape, dtype=np.float32)
         q, p = np.nonzero(query_ids[:, None] != ids[tile])
@@ -137,29 +159,29 @@ def best_matches(
     return q, found[q, place], score[q, place]
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, visited: float = VISITED) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest vectors.
 
     A query is not its own neighbour: the vector of the same id is left out.
     """
     queries = usable(queries)
     found = [
-        _nearest_of_length(same, queries.where(F.size("embedding") == length), k, visited)
+        _nearest_of_length(same, queries.where(F.size("embedding") == length), k)
         for length, same in by_length(usable(vectors)).items()
     ]
     schema = "query_id long, rank int, vec_id long, score double"
     return reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame([], schema)
 
 
-def _nearest_of_length(vectors: DataFrame, queries: DataFrame, k: int, visited: float) -> DataFrame:
-    index = fit(vectors)
+def _nearest_of_length(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    index = fit(vectors, k)
     lists = len(index.centroids)
     placed = _visits(vectors, index, 1)
     held = np.zeros(lists, dtype=np.int64)
     for row in placed.groupBy("list").count().collect():  # one row for each of the few lists
         held[row["list"]] = row["count"]
     # A query finds itself too, so it needs one vector more.
-    asked = _visits(queries, index, max(1, int(np.ceil(lists * visited))), held, k + 1)
+    asked = _visits(queries, index, index.visited, held, k + 1)
     # One row per list: how many blocks its members and its queries fill.
     members = placed.groupBy("list").agg(blocks(F.count("*"), CANDIDATE_BLOCK).alias("member_blocks"))
     askers = asked.groupBy("list").agg(blocks(F.count("*"), QUERY_BLOCK).alias("query_blocks"))

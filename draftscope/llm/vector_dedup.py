@@ -1,6 +1,8 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
 A few vectors that lie well apart serve as reference points, the pivots.
+They are chosen and ranked by direction from the mean vector, since
+embeddings of one model often all resemble each other.
 Every vector is described by its nearest pivots in order, and stands in the
 inverted list of each of them.  Two vectors are candidates if their
 descriptions share at least ``SHARED`` pivots; the cosine then decides.  A
@@ -19,6 +21,7 @@ vector, and each of them gets its result.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftscope.llm.components import connected_components
-from draftscope.llm.vectors import blocks, by_length, matrix, sample, usable
+from draftscope.llm.vectors import blocks, by_length, directions, matrix, sample, usable
 from draftscope.session import checkpoint_root
 from draftscope.sources.tables import read_table
 
@@ -40,23 +43,38 @@ ALIKE = 0.6
 BLOCK = 2_048
 
 
-def pivots(vectors: DataFrame, count: int) -> np.ndarray:
+@dataclass
+class Pivots:
+    """Reference points of length one, as seen from the mean of all directions."""
+
+    mean: np.ndarray
+    points: np.ndarray
+
+
+def pivots(vectors: DataFrame, count: int) -> Pivots:
     """About the square root of ``count`` reference points that lie apart, from a bounded sample."""
     wanted = int(min(MAX_PIVOTS, max(2 * DESCRIBED_BY, np.sqrt(count))))
-    points = sample(vectors, 8 * wanted)
-    chosen: list[np.ndarray] = []
+    points = directions(sample(vectors, 8 * wanted))
+    mean = points.mean(axis=0)
+    points = points - mean
+    length = np.linalg.norm(points, axis=1)
+    points = points[length > 1e-9] / length[length > 1e-9, None]
+    chosen = np.empty((wanted, points.shape[1]))
+    n = 0
     for point in points:
-        if len(chosen) < wanted and (not chosen or (np.stack(chosen) @ point).max() < ALIKE):
-            chosen.append(point)
-    return np.stack(chosen) if chosen else points
+        if n < wanted and (chosen[:n] @ point < ALIKE).all():
+            chosen[n] = point
+            n += 1
+    # Vectors that all point the same way share one list.
+    return Pivots(mean, chosen[:n] if n else np.zeros((1, mean.size)))
 
 
-def _described(vectors: DataFrame, points: np.ndarray) -> DataFrame:
+def _described(vectors: DataFrame, points: Pivots) -> DataFrame:
     """Adds ``near``: the numbers of the nearest pivots, nearest first."""
     shared = vectors.sparkSession.sparkContext.broadcast(points)
 
     def nearest(rows: pd.Series) -> pd.Series:
-        order = np.argsort(-(matrix(rows) @ shared.value.T), axis=1, kind="stable")
+        order = np.argsort(-((directions(matrix(rows)) - shared.value.mean) @ shared.value.points.T), axis=1, kind="stable")
         return pd.Series(list(order[:, :DESCRIBED_BY].astype(np.int32)))
 
     return vectors.withColumn("near", F.pandas_udf(nearest, "array<int>")("embedding"))
@@ -68,9 +86,7 @@ def compare(pivot: int, a: pd.DataFrame, b: pd.DataFrame, same: bool) -> pd.Data
     Returns ``vec_id``, ``root`` (the smallest vector it is connected to
     here) and ``links`` (linked vectors, copies included).
     """
-    x, y = matrix(a["embedding"]), matrix(b["embedding"])
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
-    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    x, y = directions(matrix(a["embedding"])), directions(matrix(b["embedding"]))
     near_x, near_y = (np.stack(t["near"].to_numpy()) for t in (a, b))
     # Few pairs are close enough, so pivots are counted for these alone.
     i, j = np.nonzero((x @ y.T) >= COSINE - 1e-9)
@@ -99,7 +115,7 @@ def compare(pivot: int, a: pd.DataFrame, b: pd.DataFrame, same: bool) -> pd.Data
     return pd.DataFrame({"vec_id": ids[hit], "root": root[hit], "links": links[hit].astype(np.int64)})
 
 
-def linked(entries: DataFrame, points: np.ndarray) -> DataFrame:
+def linked(entries: DataFrame, points: Pivots) -> DataFrame:
     """``vec_id``, ``root`` and ``links`` of every pair of blocks that has links."""
     lists = _described(entries, points).withColumn("pivot", F.explode("near"))
     sizes = F.broadcast(lists.groupBy("pivot").agg(blocks(F.count("*"), BLOCK).alias("blocks")))

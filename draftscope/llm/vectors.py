@@ -37,11 +37,15 @@ def matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64) if len(column) else np.zeros((0, 0))
 
 
+def directions(rows: np.ndarray) -> np.ndarray:
+    """The rows, none of them zero, scaled to length one."""
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True) if len(rows) else rows
+
+
 def sample(vectors: DataFrame, size: int) -> np.ndarray:
-    """At most ``size`` vectors of length one, those with the smallest hashed ids."""
+    """At most ``size`` vectors, those with the smallest hashed ids."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).select("embedding").toPandas()
-    found = matrix(rows["embedding"])
-    return found / np.linalg.norm(found, axis=1, keepdims=True) if len(found) else found
+    return matrix(rows["embedding"])
 
 
 def blocks(count: Column, size: int) -> Column:
