@@ -10,7 +10,8 @@ context had already offered.
 
 Defined results: a null text, or one without a letter, is ``und`` with score
 0, and so is every text where no language could be learned.  Equal costs go
-to the first language by name.
+to the first language by name.  Rows that share an id are read one by one;
+repeated rows count each time when learning.
 """
 
 from __future__ import annotations
@@ -43,14 +44,41 @@ class ContextTrees:
     """Code lengths in bits of all languages.
 
     ``symbol`` maps a byte to its class, ``node`` three classes to the
-    deepest known context, ``bits`` has a row of languages for every context
-    and next class.
+    deepest known context.  ``cell`` has the row in ``bits`` of every context
+    and next class, or -1 if no language saw them together: then the escape
+    of the context is paid and the ``shorter`` context codes the class.
+    ``bits`` and ``escapes`` have a column for each language.
     """
 
     languages: list[str]
     symbol: np.ndarray
     node: np.ndarray
+    cell: np.ndarray
     bits: np.ndarray
+    shorter: np.ndarray
+    escapes: np.ndarray
+
+    @classmethod
+    def without_languages(cls) -> ContextTrees:
+        none, zero = np.zeros((1, 0), np.float32), np.zeros(1, np.int32)
+        return cls([], np.zeros(256, np.int32), zero, zero[:, None], none, zero, none)
+
+    def cost(self, context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Bits of each class after its context, in every language."""
+        row = self.cell[context, symbol]
+        out = self.bits[row]
+        # Few classes are new to their context in all languages.
+        left = np.flatnonzero(row < 0)
+        out[left] = 0
+        context = context[left]
+        while left.size:
+            out[left] += self.escapes[context]
+            context = self.shorter[context]
+            row = self.cell[context, symbol[left]]
+            known = row >= 0
+            out[left[known]] += self.bits[row[known]]
+            left, context = left[~known], context[~known]
+        return out
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,8 +112,8 @@ def byte_runs(texts: DataFrame) -> DataFrame:
     )
 
 
-def _blend(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Next-byte probabilities of contexts, given those of the next shorter ones.
+def _blend(counts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Next-byte probabilities of contexts, given those of the next shorter ones, and the factor of unseen bytes.
 
     Escapes take a share that grows with the number of different bytes seen;
     it is spread over the unseen bytes as the shorter context has them.
@@ -96,7 +124,8 @@ def _blend(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     rest = np.where(seen, 0, lower)
     left = rest.sum(axis=1, keepdims=True)
     escape = np.where(left > 0, np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0), 0.0)
-    return np.where(seen, (1 - escape) * counts / np.maximum(total, 1), escape * rest / np.maximum(left, 1e-300))
+    factor = escape / np.maximum(left, 1e-300)
+    return np.where(seen, (1 - escape) * counts / np.maximum(total, 1), factor * rest), factor[:, 0]
 
 
 def fit(texts: DataFrame, max_texts: int = MAX_TEXTS) -> ContextTrees:
@@ -106,12 +135,12 @@ def fit(texts: DataFrame, max_texts: int = MAX_TEXTS) -> ContextTrees:
     )
     sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return ContextTrees([], np.zeros(256, np.int32), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
+        return ContextTrees.without_languages()
     share = F.create_map(*[F.lit(x) for lang, n in sorted(sizes.items()) for x in (lang, min(1.0, max_texts / n))])
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     runs = byte_runs(sample).toPandas()
     if runs.empty:
-        return ContextTrees([], np.zeros(256, np.int32), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
+        return ContextTrees.without_languages()
     return _trees(runs["lang"].to_numpy(), runs["run"].to_numpy(np.int64), runs["n"].to_numpy(np.float64))
 
 
@@ -128,28 +157,39 @@ def _trees(lang: np.ndarray, run: np.ndarray, n: np.ndarray) -> ContextTrees:
     totals = np.bincount(triple, n, minlength=k**3)
     triples = np.flatnonzero(totals >= MIN_SEEN)
     # Contexts are numbered: one byte, then two, then three.
-    node = np.tile(np.arange(k, dtype=np.int32), k * k)
     by_pair = np.tile(np.arange(k, dtype=np.int32), k)
     by_pair[pairs] = k + np.arange(pairs.size)
     node = np.tile(by_pair, k)
     node[triples] = k + pairs.size + np.arange(triples.size)
-    bits = np.empty(((k + pairs.size + triples.size) * k, len(languages)), dtype=np.float32)
+    shorter = np.concatenate([np.zeros(k), pairs % k, by_pair[triples % (k * k)]]).astype(np.int32)
     triple_row = np.full(k**3, -1, dtype=np.int32)
     triple_row[triples] = np.arange(triples.size)
+    rows = triple_row[triple].astype(np.int64), np.searchsorted(pairs, pair)
+    # Cells that some language fills; those of one-byte contexts all count, so an escape ends there at the latest.
+    cell = np.full((shorter.size, k), -1, dtype=np.int32)
+    cell[:k] = 0
+    cell[k + rows[1], d] = 0
+    deep = rows[0] >= 0
+    cell[k + pairs.size + rows[0][deep], d[deep]] = 0
+    filled = np.flatnonzero(cell.ravel() == 0)
+    cell.ravel()[filled] = np.arange(filled.size)
+    bits = np.empty((filled.size, len(languages)), dtype=np.float32)
+    escapes = np.zeros((shorter.size, len(languages)), dtype=np.float32)
     for i, name in enumerate(languages):
         own = lang == name
 
-        def table(row: np.ndarray, rows: int) -> np.ndarray:
+        def table(row: np.ndarray, size: int) -> np.ndarray:
             kept = own & (row >= 0)
-            return np.bincount(row[kept] * k + d[kept], n[kept], minlength=rows * k).reshape(rows, k)
+            return np.bincount(row[kept] * k + d[kept], n[kept], minlength=size * k).reshape(size, k)
 
         every = np.bincount(d[own], n[own], minlength=k) + 1.0
-        one = _blend(table(c, k), np.tile(every / every.sum(), (k, 1)))
-        two = _blend(table(np.searchsorted(pairs, pair), pairs.size), one[pairs % k])
-        lower = np.concatenate([one, two])[by_pair[triples % (k * k)]]
-        three = _blend(table(triple_row[triple].astype(np.int64), triples.size), lower)
-        bits[:, i] = -np.log2(np.concatenate([one, two, three])).ravel()
-    return ContextTrees(languages, symbol, node, bits)
+        one, _ = _blend(table(c, k), np.tile(every / every.sum(), (k, 1)))
+        two, after_two = _blend(table(rows[1], pairs.size), one[pairs % k])
+        three, after_three = _blend(table(rows[0], triples.size), np.concatenate([one, two])[by_pair[triples % (k * k)]])
+        bits[:, i] = -np.log2(np.concatenate([one, two, three]).ravel()[filled])
+        # A context that leaves no byte over is never escaped from.
+        escapes[k:, i] = -np.log2(np.maximum(np.concatenate([after_two, after_three]), 1e-300))
+    return ContextTrees(languages, symbol, node, cell, bits, shorter, escapes)
 
 
 def code_lengths(trees: ContextTrees, texts: list[bytes]) -> np.ndarray:
@@ -160,7 +200,7 @@ def code_lengths(trees: ContextTrees, texts: list[bytes]) -> np.ndarray:
         data, start, end = _joined(texts[first:last])
         s = trees.symbol[data]
         context = trees.node[(s[:-3] * k + s[1:-2]) * k + s[2:-1]]
-        cost = trees.bits[context.astype(np.int64) * k + s[3:]]
+        cost = trees.cost(context, s[3:])
         full = np.flatnonzero(end > start)
         edges = np.stack([start[full], end[full]], axis=1).ravel() - 3
         if full.size:

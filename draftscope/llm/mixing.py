@@ -4,22 +4,23 @@ Membership is soft.  A classifier learned from a labelled table gives every
 document a probability for each domain.  The rates (how often a document
 should occur) then minimise the squared gaps between the expected tokens of
 every domain and its target, each relative to the domain's present size, by
-projected gradient descent with rates of at least 0.
+projected gradient descent with rates of at least 0.  Descent ends when the
+targets are met or the gaps shrink no more; what remains is returned.
 
 A rate follows from the document's own probabilities and the few numbers per
 domain that each step broadcasts, so a step is one scan that returns one
 number per domain, and nothing per document is kept between steps.
 
 Defined results: null, empty and blank texts have no tokens, the average
-probabilities and so a rate like any other.  A domain without expected tokens
-cannot be met and is left out.  Without labelled texts all rates are 1.
+probabilities and so a rate like any other.  A repeated row counts each time,
+and its copies get the same rate.  A domain without expected tokens cannot be
+met and is left out.  Without labelled texts all rates are 1.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from types import MappingProxyType
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +33,18 @@ from draftscope.sources.tables import read_table
 # Bounds of the labelled sample the classifier is fitted on.
 MAX_EXAMPLES = 6_000
 MAX_EXAMPLE_CHARS = 20_000
-MAX_STEPS = 40
-TOLERANCE = 1e-3
+# Gaps below the tolerance are met; descent ends after so many steps in a row without a hundredth less.
+TOLERANCE, PROGRESS, PATIENCE = 1e-3, 0.01, 10
 N_FEATURES = 256 + 3
-# Low-quality text may make up at most this share of the mixed corpus; languages keep their proportions.
+# Low-quality text may make up at most this share of the mixed corpus.
 LOW_QUALITY = "low quality"
 LOW_QUALITY_SHARE = 0.03
+# A language's tokens follow its present ones to this power, which lifts small languages; no text is wanted more often than MAX_REPEATS.
+EVENNESS = 0.8
+MAX_REPEATS = 4.0
+
+# Shares of the present tokens, or a function from every domain's present tokens to the wanted ones.
+Targets = Mapping[str, float] | Callable[[dict[str, float]], dict[str, float]]
 
 
 @dataclass
@@ -168,52 +175,78 @@ def totals(members: DataFrame, steps: np.ndarray, domains: int) -> np.ndarray:
     return out
 
 
-def solve(
-    members: DataFrame, domains: list[str], shares: Mapping[str, float], limits: Mapping[str, float] = MappingProxyType({}),
-) -> np.ndarray:
-    """The steps that bring the domains to their target shares of the present tokens.
+def by_shares(present: Mapping[str, float], shares: Mapping[str, float]) -> dict[str, float]:
+    """Wanted tokens for target shares; domains without one split the rest in their present proportions."""
+    total = sum(present.values())
+    rest = sum(n for d, n in present.items() if d not in shares)
+    left = max(0.0, total - sum(shares.get(d, 0.0) * total for d in present))
+    return {d: shares[d] * total if d in shares else n / max(rest, 1e-9) * left for d, n in present.items()}
+
+
+def balanced(present: Mapping[str, float]) -> dict[str, float]:
+    """Wanted tokens of every language and of low-quality text.
+
+    Low-quality text above its largest share goes and all languages grow in its place.  Smaller languages grow
+    further, by ``EVENNESS``.  No language shrinks, and a corpus in one language with little low-quality text stays as it is.
+    """
+    languages = {d: n for d, n in present.items() if d != LOW_QUALITY}
+    if not sum(languages.values()):
+        return dict(present)
+    most, low = max(languages.values()), present.get(LOW_QUALITY, 0.0)
+    kept = min(low, LOW_QUALITY_SHARE * sum(present.values()))
+    grown = 1 + (low - kept) / sum(languages.values())
+    wanted = {d: grown * min(n**EVENNESS * most ** (1 - EVENNESS), MAX_REPEATS * n) for d, n in languages.items()}
+    return wanted | ({LOW_QUALITY: kept} if LOW_QUALITY in present else {})
+
+
+def solve(members: DataFrame, domains: list[str], targets: Targets) -> tuple[np.ndarray, np.ndarray]:
+    """The steps that bring the domains to their targets, and the gaps that remain.
 
-    A domain in ``limits`` keeps its present share if that is no greater than its limit, which is its target
-    otherwise.  Domains that neither names split the rest in their present proportions.
+    A gap is what a domain has beyond its target, relative to its present tokens.
     """
     k = len(domains)
     present = totals(members, np.zeros((0, k)), k)
-    held = dict(zip(domains, present / max(present.sum(), 1e-9)))
-    shares = {d: min(limit, held.get(d, 0.0)) for d, limit in limits.items()} | dict(shares)
-    named = np.array([d in shares for d in domains])
-    wanted = np.array([shares.get(d, 0.0) for d in domains]) * present.sum()
-    rest = present[~named].sum()
-    if rest > 0:
-        wanted[~named] = present[~named] / rest * max(0.0, present.sum() - wanted.sum())
-    fits = present > 0
-    steps, now = np.zeros((0, k)), present
-    while fits.any() and len(steps) < MAX_STEPS:
-        gap = np.where(fits, (now - wanted) / np.where(fits, present, 1), 0.0)
-        if np.abs(gap).max() < TOLERANCE:
-            break
-        steps = np.vstack([steps, gap])
-        now = totals(members, steps, k)
-    return steps
-
-
-def document_rates(
-    texts: DataFrame, labelled: DataFrame, shares: Mapping[str, float], limits: Mapping[str, float] = MappingProxyType({}),
-) -> DataFrame:
-    """``doc_id``, ``tokens``, ``rate``, ``copies`` and ``memberships`` of every document.
-
-    ``shares`` are the domains' target shares, ``limits`` shares that domains must not exceed.
+    held = dict(zip(domains, map(float, present)))
+    wanted = targets(held) if callable(targets) else by_shares(held, targets)
+    goal, size = np.array([wanted[d] for d in domains]), np.maximum(present, 1e-9)
+
+    def gaps(tokens: np.ndarray) -> np.ndarray:
+        return np.where(present > 0, (tokens - goal) / size, 0.0)
+
+    steps, gap = np.zeros((0, k)), gaps(present)
+    best, remaining = steps, gap
+    length, idle = 1.0, 0
+    while np.abs(remaining).max() >= TOLERANCE and idle < PATIENCE:
+        push = length * gap
+        steps = np.vstack([steps, push])
+        after = gaps(totals(members, steps, k))
+        # The next step is as long as the last one's effect suggests (Barzilai and Borwein).
+        effect = present @ (push * (gap - after))
+        length = float(present @ push**2 / effect) if effect > 0 else 1.0
+        gap = after
+        idle = 0 if np.abs(gap).max() < (1 - PROGRESS) * np.abs(remaining).max() else idle + 1
+        if np.abs(gap).max() < np.abs(remaining).max():
+            best, remaining = steps, gap
+    return best, remaining
+
+
+def document_rates(texts: DataFrame, labelled: DataFrame, targets: Targets) -> DataFrame:
+    """``doc_id``, ``tokens``, ``rate``, ``copies``, ``memberships`` and ``gaps`` of every document.
 
     ``copies`` is the rate rounded up or down by the hash of the id, so that
-    it equals the rate on average and never changes between runs.
+    it equals the rate on average and never changes between runs.  ``gaps``
+    tells, alike in every row, how far each domain stays above (or, negative,
+    below) its target, relative to its present tokens.
     """
     checkpoint_root(texts.sparkSession)
     model = fit(texts, labelled)
     domains = model.domains
+    remaining = np.zeros(len(domains))
     if not domains:
         members = memberships(texts, model).withColumn("rate", F.lit(1.0))
     else:
         members = memberships(texts, model).checkpoint()
-        steps = solve(members, domains, shares, limits)
+        steps, remaining = solve(members, domains, targets)
 
         def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -226,6 +259,7 @@ def document_rates(
     return members.select(
         "doc_id", "tokens", "rate", F.floor(F.col("rate") + even).cast("int").alias("copies"),
         F.map_from_arrays(names, "posteriors").alias("memberships"),
+        F.map_from_arrays(names, F.array(*[F.lit(float(g)) for g in remaining]).cast("array<double>")).alias("gaps"),
     )
 
 
@@ -249,7 +283,7 @@ def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rates of all documents for a corpus with little low-quality text."""
+    """Rates of all documents for a corpus of balanced languages with little low-quality text."""
     documents = read_table(spark, tables_dir, "documents")
     labelled = labelled_domains(documents, read_table(spark, tables_dir, "labels"))
-    return document_rates(documents, labelled, {}, {LOW_QUALITY: LOW_QUALITY_SHARE})
+    return document_rates(documents, labelled, balanced)

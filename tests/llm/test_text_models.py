@@ -1,6 +1,8 @@
 """Toxicity, language and mixing models on made-up texts and held-out documents."""
 
+import math
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -107,9 +109,64 @@ def test_language_rows(spark):
 
 
 def test_next_byte_probabilities_sum_to_one(spark):
-    trees = languages.fit(documents(spark, ["abracadabra abracadabra", "banana ananas"], ["x", "y"]))
-    k = round(trees.node.size ** (1 / 3))
-    assert np.allclose(np.exp2(-trees.bits.astype(float)).reshape(-1, k, 2).sum(axis=1), 1, atol=1e-4)
+    trees = languages.fit(documents(spark, ["abracadabra abracadabra " * 5, "banana ananas " * 5], ["x", "y"]))
+    contexts, k = trees.cell.shape
+    bits = trees.cost(np.repeat(np.arange(contexts), k), np.tile(np.arange(k), contexts))
+    assert (trees.cell < 0).any()
+    assert np.allclose(np.exp2(-bits.astype(float)).reshape(contexts, k, 2).sum(axis=1), 1, atol=1e-4)
+
+
+def plain_code_length(text, learned):
+    """Bits of a text by prediction by partial matching, one byte at a time."""
+    gap = "\n\n\n"
+    every = (gap + gap.join(t for texts in learned.values() for t in texts) + gap).encode()
+    alphabet = sorted(set(every))
+    follows = {}
+    for lang, texts in learned.items():
+        data = (gap + gap.join(texts) + gap).encode()
+        for i in range(3, len(data)):
+            for n in range(4):
+                follows.setdefault((lang, data[i - n : i]), Counter())[data[i]] += 1
+    kept = {c for _, c in follows if len(c) < 3 or sum(follows.get((lang, c), Counter()).total() for lang in learned) >= languages.MIN_SEEN}
+
+    def chances(lang, context):
+        counts = follows.get((lang, context), Counter())
+        if not context:
+            # One more for every byte, and one for all bytes that no text holds.
+            total = counts.total() + len(alphabet) + 1
+            return {b: (counts[b] + 1) / total for b in alphabet}, 1 / total
+        lower, other = chances(lang, context[1:])
+        if context not in kept or not counts:
+            return lower, other
+        left = other + sum(p for b, p in lower.items() if b not in counts)
+        escape = len(counts) / (counts.total() + len(counts))
+        found = {b: (1 - escape) * counts[b] / counts.total() if b in counts else escape * p / left for b, p in lower.items()}
+        return found, escape * other / left
+
+    data = (gap + text).encode()
+    return [-sum(math.log2(chances(lang, data[i - 3 : i])[0][data[i]]) for i in range(3, len(data))) for lang in sorted(learned)]
+
+
+def test_code_lengths_match_a_plain_computation(spark):
+    learned = {"x": ["abracadabra abracadabra " * 3, "cab"], "y": ["banana ananas band " * 4]}
+    texts = [(t, lang) for lang, own in learned.items() for t in own]
+    trees = languages.fit(documents(spark, [t for t, _ in texts], [lang for _, lang in texts]).coalesce(1))
+    asked = ["abra banana", "dnsr", "cabbed".replace("e", ""), "a"]
+    found = languages.code_lengths(trees, [t.encode() for t in asked])
+    assert np.allclose(found, [plain_code_length(t, learned) for t in asked], rtol=1e-4)
+
+
+def test_many_languages_make_a_small_model(spark):
+    # Made up: fifty languages, each with letters of its own.
+    rng = np.random.default_rng(4)
+    letters = [[chr(0x400 + 40 * i + j) for j in range(30)] for i in range(50)]
+    texts = [" ".join("".join(rng.choice(own, 5)) for _ in range(1_500)) for own in letters for _ in range(2)]
+    names = [f"l{i // 2:02}" for i in range(100)]
+    trees = languages.fit(documents(spark, texts, names))
+    size = sum(a.nbytes for a in (trees.node, trees.cell, trees.bits, trees.shorter, trees.escapes))
+    assert len(trees.languages) == 50 and size < 100_000_000
+    asked = ["".join(own[:20]) for own in letters]
+    assert list(languages.code_lengths(trees, [t.encode() for t in asked]).argmin(axis=1)) == list(range(50))
 
 
 def test_rates_meet_the_targets(spark):
@@ -126,6 +183,45 @@ def test_rates_meet_the_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == rates.agg(F.sum("copies")).first()[0] + 1
 
 
+def members(spark, seed=2):
+    """Made-up memberships of 400 documents in three domains."""
+    rng = np.random.default_rng(seed)
+    p = rng.dirichlet([0.4, 0.3, 0.2], 400)
+    tokens = rng.integers(0, 500, 400)
+    rows = [(i, int(t), [float(v) for v in row]) for i, (t, row) in enumerate(zip(tokens, p))]
+    return p, tokens, spark.createDataFrame(rows, "doc_id long, tokens long, posteriors array<double>").cache()
+
+
+def test_rates_match_a_direct_solution(spark):
+    p, tokens, frame = members(spark)
+    present = tokens @ p
+    wanted = present.sum() * np.array([0.35, 0.35, 0.3])
+    steps, gaps = mixing.solve(frame, ["a", "b", "c"], {"a": 0.35, "b": 0.35, "c": 0.3})
+    rates = mixing._rates(p, steps)
+    direct = 1 - p @ np.linalg.solve((p * tokens[:, None]).T @ p, present - wanted)
+    assert direct.min() > 0 and np.allclose(rates, direct, atol=0.02) and np.abs(gaps).max() < mixing.TOLERANCE
+
+
+def test_descent_ends_with_the_gaps_of_targets_that_cannot_be_met(spark):
+    # Two domains that no text tells apart cannot get different shares.
+    frame = spark.createDataFrame([(i, 10, [0.5, 0.5]) for i in range(20)], "doc_id long, tokens long, posteriors array<double>")
+    _, gaps = mixing.solve(frame, ["a", "b"], {"a": 0.8, "b": 0.2})
+    assert np.allclose(gaps, [-0.6, 0.6], atol=0.01)
+
+
+def test_balanced_targets():
+    low = mixing.LOW_QUALITY
+    wanted = mixing.balanced({"en": 800.0, "fr": 100.0, low: 100.0})
+    assert np.isclose(wanted[low], 30) and wanted["en"] > 800 and wanted["fr"] / wanted["en"] > 100 / 800
+    assert np.isclose(mixing.balanced({"en": 1e9, "fr": 1.0})["fr"], mixing.MAX_REPEATS)
+    assert mixing.balanced({low: 5.0}) == {low: 5.0} and mixing.balanced({"en": 0.0}) == {"en": 0.0}
+
+
+def test_every_domain_of_the_documents_meets_its_target(spark, small_dir):
+    rates = mixing.mixed_documents(spark, small_dir)
+    assert all(abs(gap) < mixing.TOLERANCE for gap in rates.first().gaps.values()) and len(rates.first().gaps) == 5
+
+
 def test_a_clean_corpus_passes_the_mixing_stage_unchanged(spark, scratch):
     rng = np.random.default_rng(0)
     for name, every in (("clean", 100), ("poor", 5)):
