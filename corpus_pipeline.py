@@ -3,9 +3,13 @@
 Each stage takes the documents its predecessor kept and decides on all of
 them: toxic documents go, lines that earlier documents hold are cut, one
 document of each near-duplicate group stays, low-quality text is thinned out
-until it makes up no more than its largest share, and what remains is
-encoded.  Every stage's result is written as Parquet before the next begins,
+until it makes up no more than its largest share while smaller languages are
+repeated, and what remains is encoded.  Every stage's result is written as Parquet before the next begins,
 so a lost executor never repeats earlier stages.
+
+Defined results: a row with a null text passes every stage and has no tokens;
+rows without an id are never duplicates of others.  An empty table gives an
+empty corpus.
 """
 
 from __future__ import annotations
@@ -35,10 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thins out low-quality text that exceeds its largest share, and repeats other documents in its place."""
+    """Thins out low-quality text that exceeds its largest share, and repeats documents of small languages."""
     labelled = mixing.labelled_domains(docs, read_table(spark, sf_dir, "labels"))
-    rates = mixing.document_rates(docs, labelled, {}, {mixing.LOW_QUALITY: mixing.LOW_QUALITY_SHARE})
-    return mixing.resampled(docs, rates)
+    return mixing.resampled(docs, mixing.document_rates(docs, labelled, mixing.balanced))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
