@@ -15,19 +15,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import (
-    MultilayerPerceptronClassifier,
-    NaiveBayes,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import MultilayerPerceptronClassifier, NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftscope.functions.vectors import with_sparse_features
+from draftscope.operators.forests import CountForest
 from draftscope.operators.teams import in_train
 from draftscope.session import checkpoint_root, settled
 
-
 @dataclass
 class Evaluation:
     """A fitted model, its held-out predictions and the size of the training side."""
@@ -84,6 +80,14 @@ def evaluate(estimator, examples: DataFrame, size: int, seed: int = 1234) -> Eva
     return Evaluation(model, model.transform(with_sparse_features(test, size)), n_train)
 
 
+def evaluate_forest(forest: CountForest, examples: DataFrame, seed: int = 1234) -> Evaluation:
+    """Like :func:`evaluate`, for a forest, which reads the counts as they are."""
+    checkpoint_root(examples.sparkSession)
+    train, test = split(examples.checkpoint(), seed)
+    model = forest.fit(settled(train, "match_id", "label", "indices", "values"))
+    return Evaluation(model, model.transform(test), train.count())
+
+
 def perceptron(layers: list[int], seed: int = 1234, block_size: int = 64, tol: float = 1e-4, max_iter: int = 100):
     return MultilayerPerceptronClassifier(
         layers=layers, blockSize=block_size, seed=seed, tol=tol, maxIter=max_iter,
@@ -96,9 +100,6 @@ def naive_bayes(smoothing: float = 1.0):
     return NaiveBayes(smoothing=smoothing, modelType="multinomial", featuresCol="features", labelCol="label")
 
 
-def random_forest(n_items: int, trees: int = 256, depth: int = 10, seed: int = 1234):
-    """Two-class forest on count features; ``max(2, I)`` bins."""
-    return RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, impurity="gini", featureSubsetStrategy="auto",
-        maxBins=max(2, n_items), seed=seed, featuresCol="features", labelCol="label",
-    )
+def random_forest(size: int, most: int, trees: int = 256, depth: int = 10, seed: int = 1234) -> CountForest:
+    """Two-class forest on ``size`` count features, none above ``most``."""
+    return CountForest(size, most, trees=trees, depth=depth, seed=seed)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draftscope.operators import classifiers as C
 from draftscope.operators import examples as E
+from draftscope.schemas import ITEM_SLOTS
 from draftscope.sources import tables
 
 
@@ -36,7 +37,7 @@ def predict_by_both_teams_bayes(matches: DataFrame, heroes: DataFrame) -> C.Eval
 def predict_by_items(matches: DataFrame, items: DataFrame) -> C.Evaluation:
     """Random forest on a player's six item slots: does the player's side win?"""
     ex, size = E.item_vectors(matches, items)
-    return C.evaluate(C.random_forest(size - 1), ex, size)
+    return C.evaluate_forest(C.random_forest(size, most=len(ITEM_SLOTS)), ex)
 
 
 def predict_win_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
