@@ -85,6 +85,14 @@ def test_reported_sizes_are_those_of_the_split(spark, small_dir):
     assert ev.test_error().first() == (n[True], n[False], (n[False] - right) / n[False])
 
 
+def test_forest_error_is_that_of_its_predictions(spark, tiny_dir):
+    ex, size = E.item_vectors(tables.matches(spark, tiny_dir), tables.item_catalog(spark, tiny_dir))
+    ev = C.evaluate_forest(C.random_forest(size, most=6, trees=8, depth=3), ex)
+    train, test = C.split(ex)
+    wrong = ev.predictions.where("prediction <> label").count()
+    assert ev.test_error().first() == (train.count(), test.count(), wrong / test.count())
+
+
 def test_team_vector_counts_sum_to_team_size(spark, odd_dir):
     m, h = tables.matches(spark, odd_dir), tables.heroes(spark, odd_dir)
     listed = {r.id for r in h.collect()}
