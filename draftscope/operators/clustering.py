@@ -1,8 +1,9 @@
 """Hero roles from k-means over per-match player statistics.
 
 Rows are player rows with all six role statistics, as vectors in the order
-kills, assists, deaths, gold per minute, last hits, xp per minute.  MLlib's
-k-means runs with random initial centres.  Cluster numbers are arbitrary,
+kills, assists, deaths, gold per minute, last hits, xp per minute.  MLlib
+draws the random initial centres; each round then adds up the rows of every
+centre over blocks of numbers that stay cached.  Cluster numbers are arbitrary,
 so clusters are renamed by centre: ascending gold per minute (ties by the
 other coordinates in vector order).  For three clusters the names are
 support, ganker and carry.
@@ -14,13 +15,17 @@ cluster and each centre is the mean of its rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans, KMeansModel
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, StandardScalerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.mllib.clustering import KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +38,8 @@ from draftscope.schemas import ROLE_NAMES, ROLE_STATS
 from draftscope.session import durable, settled
 
 GPM = ROLE_STATS.index("gold_per_min")
+# Vectors compared with all centres together.
+ROWS_AT_ONCE = 1024
 
 
 @dataclass
@@ -64,12 +71,70 @@ def nearest_center(stats: Column, centers: list[list[float]], factors: list[floa
     points = np.array(centers)
     scale = np.ones(points.shape[1]) if factors is None else np.array(factors)
 
-    def nearest(rows: pd.Series) -> pd.Series:
-        x = np.stack(rows.to_numpy()) * scale if len(rows) else np.zeros((0, len(scale)))
-        distance = sum((x[:, i, None] - points[:, i]) ** 2 for i in range(len(scale)))
+    def nearest(*columns: pd.Series) -> pd.Series:
+        x = [column.to_numpy() * factor for column, factor in zip(columns, scale)]
+        distance = sum((x[i][:, None] - points[:, i]) ** 2 for i in range(len(scale)))
         return pd.Series(distance.argmin(axis=1).astype(np.int32))
 
-    return F.pandas_udf(nearest, "int")(stats)
+    return F.pandas_udf(nearest, "int")(*[F.get(stats, F.lit(i)) for i in range(len(scale))])
+
+
+def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The vectors of each batch as the bytes of one block of doubles."""
+    for batch in batches:
+        if batch.num_rows:
+            yield pa.RecordBatch.from_pydict({"points": pa.array([batch["x"].flatten().to_numpy().tobytes()], pa.binary())})
+
+
+def _sums(blocks: DataFrame, centers: np.ndarray) -> np.ndarray:
+    """Per centre, the sum of the vectors nearest to it and, last, their number."""
+    k, width = centers.shape
+    # Of |x - c|^2 only c.c / 2 - x.c differs between centres.
+    slopes, offsets = centers.T.copy(), (centers**2).sum(axis=1) / 2
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width + 1, k))
+        for batch in batches:
+            for block in batch["points"]:
+                points = np.frombuffer(block.as_buffer()).reshape(-1, width)
+                for i in range(0, len(points), ROWS_AT_ONCE):
+                    x = points[i : i + ROWS_AT_ONCE]
+                    nearest = (x @ slopes - offsets).argmax(axis=1)
+                    total[:width] += [np.bincount(nearest, column, k) for column in x.T]
+                    total[width] += np.bincount(nearest, minlength=k)
+        yield pa.RecordBatch.from_pydict({"sums": pa.array([total.T.tobytes()], pa.binary())})
+
+    parts = blocks.mapInArrow(add, "sums binary").collect()
+    return sum((np.frombuffer(p["sums"]).reshape(k, width + 1) for p in parts), np.zeros((k, width + 1)))
+
+
+def moved_centers(
+    data: DataFrame, centers: np.ndarray, max_iter: int, tol: float
+) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Moves each centre to the mean of its rows until none moves by more than ``tol``.
+
+    Returns the centres, their numbers of rows and whether they came to rest
+    within ``max_iter`` rounds.  A centre without rows stays where it is.
+    Takes over the cached ``data``, which it releases once its blocks are cached.
+    """
+    blocks = data.select(vector_to_array("features").alias("x")).mapInArrow(_points, "points binary")
+    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sums = _sums(blocks, centers)
+        data.unpersist()
+        for _ in range(max_iter):
+            sizes = sums[:, -1:]
+            means = np.where(sizes > 0, sums[:, :-1] * (1 / np.maximum(sizes, 1)), centers)
+            resting = bool((((means - centers) ** 2).sum(axis=1) <= tol**2).all())
+            if resting and (means == centers).all():
+                return centers, sums[:, -1], True
+            centers = means
+            sums = _sums(blocks, centers)
+            if resting:
+                return centers, sums[:, -1], True
+        return centers, sums[:, -1], False
+    finally:
+        blocks.unpersist()
 
 
 def fit_roles(
@@ -97,13 +162,13 @@ def fit_roles(
     # The fit reads only the vectors.
     data = durable(settled(data, "match_id", "ingested_at", "player_index").select("features"))
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode="random", featuresCol="features").fit(data)
-        # Rename by ascending gold per minute, ties by the other coordinates in order.
-        centers = sorted((list(map(float, c)) for c in model.clusterCenters()), key=lambda c: (c[GPM], c))
-        number = nearest_center(vector_to_array("features"), centers).alias("cluster")
-        sizes = {r["cluster"]: r["n"] for r in data.select(number).groupBy("cluster").agg(F.count("*").alias("n")).collect()}
+        start = KMeans(k=k, seed=seed, maxIter=0, initMode="random", featuresCol="features").fit(data)
+        found, sizes, converged = moved_centers(data, np.array(start.clusterCenters()), max_iter, tol)
     finally:
         data.unpersist()
+    # Rename by ascending gold per minute, ties by the other coordinates in order.
+    order = sorted(range(len(found)), key=lambda i: (found[i, GPM], found[i].tolist()))
+    centers, sizes = found[order].tolist(), sizes[order].astype(int).tolist()
     if names is None:
         names = list(ROLE_NAMES) if k == len(ROLE_NAMES) else [f"cluster_{n}" for n in range(k)]
     # Assignment is a deterministic function of the centres, so the assigned
@@ -114,12 +179,10 @@ def fit_roles(
     assigned = scored.withColumn("cluster", nearest_center(F.col("stats"), centers, factors))
     center_rows = []
     for i, center in enumerate(centers):
-        center_rows.append((names[i], i, int(sizes.get(i, 0)), *center))
+        center_rows.append((names[i], i, sizes[i], *center))
     schema = "predicted_role string, cluster int, size bigint, " + ", ".join(f"{s} double" for s in ROLE_STATS)
     centers_df = spark.createDataFrame(center_rows, schema)
-    total = int(sum(sizes.values()))
-    converged = model.summary.numIter < max_iter
-    return RoleClustering(model, assigned, centers_df, total, names, scaler_model, converged)
+    return RoleClustering(KMeansModel(centers), assigned, centers_df, sum(sizes), names, scaler_model, converged)
 
 
 def role_column(clustering: RoleClustering):

@@ -46,6 +46,18 @@ def test_a_fit_says_whether_it_converged(spark, tiny_dir, fitted):
     assert fitted.converged and not C.fit_roles(rows, max_iter=1).converged
 
 
+def test_centres_move_to_the_means_of_their_rows(spark):
+    x = np.random.default_rng(3).integers(0, 90, (3000, 6)).astype(float)
+    data = spark.createDataFrame([(r,) for r in x.tolist()], "x array<double>").select(array_to_vector("x").alias("features"))
+    want = x[:5]
+    for _ in range(4):
+        near = ((x[:, None] - want) ** 2).sum(-1).argmin(1)
+        want = np.array([x[near == c].mean(0) for c in range(5)])
+    near = ((x[:, None] - want) ** 2).sum(-1).argmin(1)
+    got, sizes, converged = C.moved_centers(data, x[:5], max_iter=4, tol=0.0)
+    assert np.allclose(got, want) and sizes.tolist() == np.bincount(near).tolist() and not converged
+
+
 def test_names_follow_gold_per_min(fitted):
     rows = fitted.centers.orderBy("cluster").collect()
     assert [r.predicted_role for r in rows] == ROLE_NAMES
