@@ -24,6 +24,10 @@ from draftscope.operators.forests import CountForest
 from draftscope.operators.teams import in_train
 from draftscope.session import checkpoint_root, settled
 
+# Rows of a training partition: perceptrons unfold every vector, to about 2 KB for two teams.
+DENSE_ROWS = 100_000
+
+
 @dataclass
 class Evaluation:
     """A fitted model, its held-out predictions and the size of the training side."""
@@ -70,7 +74,8 @@ def evaluate(estimator, examples: DataFrame, size: int, seed: int = 1234) -> Eva
     checkpoint_root(examples.sparkSession)  # names the shared folder before the first checkpoint
     train, test = split(examples.checkpoint(), seed)
     # Sorted by all that tells examples apart, so that equal tables give equal models.
-    train = with_sparse_features(settled(train, "match_id", "label", "indices", "values"), size)
+    train = settled(train, "match_id", "label", "indices", "values", rows_per_partition=DENSE_ROWS)
+    train = with_sparse_features(train, size)
     train = train.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train = train.count()

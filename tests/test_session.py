@@ -6,7 +6,7 @@ import os
 import subprocess
 import sys
 
-from draftscope.session import checkpoint_root, new_work_dir, sorted_ids
+from draftscope.session import checkpoint_root, new_work_dir, settled, sorted_ids
 
 
 def test_sorted_ids_drop_nulls(spark):
@@ -25,3 +25,9 @@ def test_jobs_run_in_a_session_without_a_checkpoint_folder(tiny_dir, scratch):
     command = [sys.executable, "-m", "draftscope", "predict_win_by_both_teams", "--tables", tiny_dir]
     done = subprocess.run(command, env=env, capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
+
+
+def test_partitions_of_a_fit_grow_with_its_rows(spark):
+    rows = spark.range(2000)
+    assert settled(rows, "id").rdd.getNumPartitions() == 16
+    assert settled(rows, "id", rows_per_partition=50).rdd.getNumPartitions() == 40
