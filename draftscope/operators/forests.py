@@ -10,6 +10,9 @@ task sends them down the trees so far and counts, for the nodes they reach,
 labels by feature and value.  Spark adds the counts up by tree and finds each
 tree's splits; only those reach the driver.  As an example has few features
 that are not zero, only these are looked up; zeros are what remains.
+
+A task sends a block of rows down a tree together: the rows of a node are a
+set of bits, which the bits of the rows above its threshold cut in two.
 """
 
 from __future__ import annotations
@@ -25,9 +28,9 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Examples that are sent down a tree together.
-BLOCK_ROWS = 1 << 15
-_BLOCK = "partition int, block int, labels binary, lengths binary, indices binary, counts binary"
+# Examples that are sent down a tree together; what is computed of them should fit a core's cache.
+BLOCK_ROWS = 1 << 14
+_BLOCK = "partition int, block int, labels binary, rows binary, filled binary, indices binary, counts binary"
 _SPLITS = "tree int, feature binary, threshold binary, wins binary, totals binary"
 
 
@@ -42,25 +45,37 @@ class Trees:
     threshold: np.ndarray        # tree x inner node
     share: np.ndarray            # tree x node: share of label 1
 
-    def reached(self, tree: int, depth: int, counts: np.ndarray) -> np.ndarray:
-        """The node of level ``depth`` that each row of ``counts`` reaches."""
-        flat, begin = counts.ravel(), np.arange(len(counts)) * counts.shape[1]
-        feature, threshold = self.feature[tree], self.threshold[tree]
-        node = np.zeros(len(counts), dtype=np.int64)
-        for _ in range(depth):
-            right = flat.take(begin + feature.take(node)) > threshold.take(node)
-            node += node
-            node += 1
-            node += right
-        return node
-
-
-def _dense(lengths: np.ndarray, indices: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The counts as rows of ``size`` bytes, and the row of each entry."""
-    row = np.repeat(np.arange(lengths.size), lengths)
-    counts = np.zeros((lengths.size, size), dtype=np.uint8)
-    counts[row, indices] = values
-    return counts, row
+    def columns(self, size: int, most: int) -> np.ndarray:
+        """For each inner node, the number of the row set (see :func:`_above`) that goes to the right."""
+        return np.where(self.threshold == 255, size * most, self.feature * most + self.threshold)
+
+
+def _above(row: np.ndarray, index: np.ndarray, value: np.ndarray, rows: int, size: int, most: int) -> np.ndarray:
+    """Sets of rows as bits: set ``feature * most + threshold`` has those with a larger count, the last one none."""
+    width = -(-rows // 64) * 64
+    counts = np.zeros((size, width), dtype=np.uint8)
+    counts[index, row] = value
+    sets = np.zeros((size * most + 1, width // 8), dtype=np.uint8)
+    for threshold in range(most):
+        held = np.flatnonzero(np.bincount(index[value > threshold], minlength=size))
+        sets[held * most + threshold] = np.packbits(counts[held] > threshold, axis=1)
+    return sets.view(np.uint64)
+
+
+def _reached(above: np.ndarray, columns: np.ndarray, depth: int, rows: int) -> np.ndarray:
+    """The place in level ``depth`` that each row reaches in the tree with these ``columns``."""
+    inside = np.full((1, above.shape[1]), ~np.uint64(0))
+    place = np.zeros(rows, dtype=np.int32)
+    for level in range(depth):
+        nodes = 2**level
+        right = above.take(columns[nodes - 1 : 2 * nodes - 1], axis=0, mode="clip")
+        right &= inside
+        place += place
+        place += np.unpackbits(np.bitwise_or.reduce(right, axis=0).view(np.uint8), count=rows)
+        if level + 1 < depth:
+            inside ^= right
+            inside = np.stack([inside, right], axis=1).reshape(2 * nodes, -1)
+    return place
 
 
 def _flat(column: pa.Array, dtype) -> np.ndarray:
@@ -68,20 +83,28 @@ def _flat(column: pa.Array, dtype) -> np.ndarray:
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of examples, each column as bytes."""
+    """Blocks of examples, each column as bytes.
+
+    ``rows`` lists the examples of a block, those with most features first.
+    Then come the first feature of each, the second of each that has two, and
+    so on; ``filled`` tells how many examples have a first, a second, ...
+    """
     partition, number, waiting = TaskContext.get().partitionId(), 0, []
 
     def block() -> pa.RecordBatch:
         rows = pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
-        columns = (
-            rows["label"].to_numpy(zero_copy_only=False).astype(np.uint8),
-            rows["indices"].value_lengths().to_numpy(zero_copy_only=False).astype(np.int32),
-            _flat(rows["indices"], np.int32), _flat(rows["values"], np.uint8),
-        )
+        lengths = rows["indices"].value_lengths().to_numpy(zero_copy_only=False)
+        order = np.argsort(-lengths, kind="stable").astype(np.int32)
+        begins, filled = (np.cumsum(lengths) - lengths)[order], np.cumsum(np.bincount(lengths)[:0:-1])[::-1]
+        entries = np.concatenate([begins[:n] + i for i, n in enumerate(filled)] or [begins[:0]])
+        columns = {
+            "labels": rows["label"].to_numpy(zero_copy_only=False).astype(np.uint8),
+            "rows": order, "filled": filled.astype(np.int32),
+            "indices": _flat(rows["indices"], np.int32)[entries], "counts": _flat(rows["values"], np.uint8)[entries],
+        }
         return pa.RecordBatch.from_pydict({
             "partition": pa.array([partition], pa.int32()), "block": pa.array([number], pa.int32()),
-            **{name: pa.array([c.tobytes()], pa.binary())
-               for name, c in zip(("labels", "lengths", "indices", "counts"), columns)},
+            **{name: pa.array([column.tobytes()], pa.binary()) for name, column in columns.items()},
         })
 
     for batch in batches:
@@ -123,9 +146,9 @@ class CountForest:
         blocks = examples.select("label", "indices", "values").mapInArrow(_packed, _BLOCK)
         blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            open_nodes = np.ones((self.trees, 1), dtype=bool)
+            open_nodes, totals = np.ones((self.trees, 1), dtype=bool), None
             for level in range(self.depth):
-                open_nodes = self._grow(blocks, grown, level, open_nodes)
+                open_nodes, totals = self._grow(blocks, grown, level, open_nodes, totals)
                 if not open_nodes.any():
                     grown.share[:, inner:] = _leaves(grown.share, level + 1, self.depth)
                     break
@@ -133,8 +156,13 @@ class CountForest:
             blocks.unpersist()
         return CountForestModel(self, grown)
 
-    def _grow(self, blocks: DataFrame, grown: Trees, level: int, open_nodes: np.ndarray) -> np.ndarray:
-        """Splits the open nodes of ``level``; returns which nodes below them are open."""
+    def _grow(
+        self, blocks: DataFrame, grown: Trees, level: int, open_nodes: np.ndarray, totals: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Splits the open nodes of ``level``, which have ``totals`` of each label (below the root).
+
+        Returns which nodes below them are open, and the totals of those.
+        """
         nodes, first = 2**level, 2**level - 1
         chosen = ceil(sqrt(self.size))
         draw = np.random.default_rng([self.seed, level])
@@ -142,11 +170,13 @@ class CountForest:
             draw.random((nodes, self.size), dtype=np.float32).argpartition(chosen - 1, axis=1)[:, :chosen]
             for _ in range(self.trees)
         ]).astype(np.int32)
-        shared = blocks.sparkSession.sparkContext.broadcast((grown, features, open_nodes))
+        shared = blocks.sparkSession.sparkContext.broadcast(
+            (grown.columns(self.size, self.most), features, open_nodes, totals)
+        )
         counted = blocks.mapInArrow(self._counter(shared, level), "tree int, cells binary")
         splits = counted.groupBy("tree").applyInArrow(self._splitter(shared, level), _SPLITS).collect()
         shared.destroy()
-        below = np.zeros((self.trees, nodes, 2), dtype=bool)
+        below, labels = np.zeros((self.trees, nodes, 2), dtype=bool), np.zeros((self.trees, nodes, 2, 2))
         for s in splits:
             wins, totals = (np.frombuffer(s[c]).reshape(nodes, 2) for c in ("wins", "totals"))
             threshold = np.frombuffer(s["threshold"], np.uint8)
@@ -159,42 +189,44 @@ class CountForest:
             share = np.where(split[:, None], wins / np.maximum(totals, 1), before[:, None])
             grown.share[s["tree"], 2 * first + 1 : 2 * first + 1 + 2 * nodes] = share.ravel()
             below[s["tree"]] = split[:, None] & (wins > 0) & (wins < totals)
-        return below.reshape(self.trees, 2 * nodes)
-
-    def _cells(self, nodes: int) -> tuple[int, int]:
-        """Cells of a tree's label totals, and of its counts by feature and value."""
-        return 2 * nodes, 2 * nodes * ceil(sqrt(self.size)) * self.most
+            labels[s["tree"]] = np.stack([totals - wins, wins], axis=-1)
+        return below.reshape(self.trees, 2 * nodes), labels.reshape(self.trees, 2 * nodes, 2)
 
     def _counter(self, shared, level: int):
         size, most, trees, seed = self.size, self.most, self.trees, self.seed
         nodes, chosen = 2**level, ceil(sqrt(self.size))
-        n_totals, n_cells = self._cells(nodes)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            grown, features, open_nodes = shared.value
-            # For each node and feature, 1 + its place among the node's features, or 0.
-            place = np.zeros((trees, nodes, size), dtype=np.uint16)
-            np.put_along_axis(place, features, np.arange(1, chosen + 1, dtype=np.uint16), axis=2)
-            place[~open_nodes] = 0
-            cells = np.zeros((trees, n_totals + n_cells), dtype=np.int32)
-            poisson, seen = _poisson_table(), False
+            columns, features, open_nodes, _ = shared.value
+            # Each tree's labels at the root, then its labels by node, chosen feature and count.
+            cells = np.zeros((trees, 2 + 2 * nodes * chosen * most), dtype=np.int32)
+            first = 2 + (2 * np.arange(nodes)[:, None] * chosen + np.arange(chosen)) * most
+            poisson, seen = _poisson_table().astype(np.int32), False
             for batch in batches:
                 for b in batch.to_pylist():
                     seen = True
-                    label = np.frombuffer(b["labels"], np.uint8)
+                    label, rows = np.frombuffer(b["labels"], np.uint8), np.frombuffer(b["rows"], np.int32)
                     index, value = np.frombuffer(b["indices"], np.int32), np.frombuffer(b["counts"], np.uint8)
-                    counts, row = _dense(np.frombuffer(b["lengths"], np.int32), index, value, size)
+                    filled = np.frombuffer(b["filled"], np.int32)
+                    place = np.concatenate([np.arange(n) for n in filled] or [np.arange(0)])
+                    above = _above(place, index, value, rows.size, size, most)
+                    index, row = index.astype(np.int64), rows.take(place)
+                    offset = label.take(row) * np.int32(chosen * most) + value - 1
                     draw = np.random.default_rng([seed, b["partition"], b["block"]])
+                    ends, at, cell = np.cumsum(filled), np.empty_like(index), np.empty(index.size, np.int32)
                     for tree in range(trees):
-                        weight = poisson.take(draw.integers(0, 1 << 16, label.size, dtype=np.uint16))
-                        node = grown.reached(tree, level, counts) - (nodes - 1)
-                        side = 2 * node + label
-                        cells[tree, :n_totals] += np.bincount(side, weight, n_totals).astype(np.int32)
-                        at = place[tree].ravel().take((node * size).take(row) + index)
-                        hit = np.flatnonzero(at)
-                        rows = row.take(hit)
-                        cell = (side.take(rows) * chosen + at.take(hit) - 1) * most + value.take(hit) - 1
-                        cells[tree, n_totals:] += np.bincount(cell, weight.take(rows), n_cells).astype(np.int32)
+                        drawn = draw.integers(0, 1 << 16, label.size, dtype=np.uint16)
+                        if level == 0:
+                            cells[tree, :2] += np.bincount(label, poisson.take(drawn), 2).astype(np.int32)
+                        # The first cell of each node and chosen feature; 0 for the features not chosen.
+                        cell_of, among = np.zeros((nodes, size), dtype=np.int32), np.flatnonzero(open_nodes[tree])
+                        cell_of[among[:, None], features[tree, among]] = first[among]
+                        node = _reached(above, columns[tree], level, rows.size) * np.int64(size)
+                        for n, end in zip(filled, ends):
+                            np.add(node[:n], index[end - n : end], out=at[end - n : end])
+                        cell_of.ravel().take(at, mode="clip", out=cell)
+                        hit = np.flatnonzero(cell != 0)
+                        np.add.at(cells[tree], cell.take(hit) + offset.take(hit), poisson.take(drawn.take(row.take(hit))))
             if seen:
                 for tree in range(trees):
                     yield pa.RecordBatch.from_pydict({
@@ -205,16 +237,15 @@ class CountForest:
 
     def _splitter(self, shared, level: int):
         most, nodes, chosen = self.most, 2**level, ceil(sqrt(self.size))
-        n_totals, n_cells = self._cells(nodes)
 
         def split(parts: pa.Table) -> pa.Table:
-            _, features, open_nodes = shared.value
+            _, features, open_nodes, totals = shared.value
             tree = parts["tree"][0].as_py()
-            cells = np.zeros(n_totals + n_cells)
+            cells = np.zeros(2 + 2 * nodes * chosen * most)
             for part in parts["cells"]:
                 cells += np.frombuffer(part.as_buffer(), np.int32)
-            total = cells[:n_totals].reshape(nodes, 2, 1, 1)
-            held = cells[n_totals:].reshape(nodes, 2, chosen, most)
+            total = (cells[:2] if level == 0 else totals[tree]).reshape(nodes, 2, 1, 1)
+            held = cells[2:].reshape(nodes, 2, chosen, most)
             # Labels with a count above each threshold from 0 on, and the rest.
             right = held[..., ::-1].cumsum(axis=-1)[..., ::-1]
             left = total - right
@@ -254,18 +285,20 @@ class CountForestModel:
 
     def transform(self, examples: DataFrame) -> DataFrame:
         """Adds ``prediction``: the label with the larger mean share in the leaves, ties to 0."""
-        shared = examples.sparkSession.sparkContext.broadcast(self.trees)
-        size, depth, leaves = self.settings.size, self.settings.depth, 2**self.settings.depth - 1
+        size, most, depth = self.settings.size, self.settings.most, self.settings.depth
+        leaves = self.trees.share[:, 2**depth - 1 :]
+        shared = examples.sparkSession.sparkContext.broadcast((self.trees.columns(size, most), leaves))
 
         def predict(indices: pd.Series, values: pd.Series) -> pd.Series:
             if not len(indices):
                 return pd.Series([], dtype=float)
-            lengths = indices.map(len).to_numpy()
-            counts, _ = _dense(lengths, np.concatenate(indices.to_list()), np.concatenate(values.to_list()), size)
-            trees = shared.value
-            share = np.zeros(len(counts))
-            for tree in range(len(trees.share)):
-                share += trees.share[tree].take(trees.reached(tree, depth, counts))
-            return pd.Series((share > len(trees.share) / 2).astype(float))
+            row = np.repeat(np.arange(len(indices)), indices.map(len))
+            index, value = np.concatenate(indices.to_list()).astype(np.int64), np.concatenate(values.to_list())
+            above = _above(row, index, value, len(indices), size, most)
+            columns, shares = shared.value
+            share = np.zeros(len(indices))
+            for column, leaf in zip(columns, shares):
+                share += leaf.take(_reached(above, column, depth, len(indices)))
+            return pd.Series((share > len(shares) / 2).astype(float))
 
         return examples.withColumn("prediction", F.pandas_udf(predict, "double")("indices", "values"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from draftscope.operators.forests import CountForest
+from draftscope.operators.forests import CountForest, Trees, _above, _reached
 
 
 def _examples(spark, n=4000):
@@ -44,3 +44,17 @@ def test_forest_of_one_label_and_of_empty_examples(spark):
     examples = examples.withColumn("values", F.expr("cast(array() as array<double>)"))
     scored = CountForest(4, 3, trees=4, depth=3).fit(examples).transform(examples)
     assert {r.prediction for r in scored.collect()} == {1.0}
+
+
+def test_rows_reach_the_node_that_their_counts_lead_to():
+    draw, depth = np.random.default_rng(7), 5
+    counts = draw.integers(0, 4, (100, 9)) * draw.integers(0, 2, (100, 9))
+    feature, threshold = draw.integers(0, 9, (1, 31)), draw.choice([0, 1, 2, 255], (1, 31))
+    row, index = np.nonzero(counts)
+    above = _above(row, index, counts[row, index], len(counts), 9, 3)
+    got = _reached(above, Trees(feature, threshold, None).columns(9, 3)[0], depth, len(counts))
+    for held, place in zip(counts, got):
+        node = 0
+        for _ in range(depth):
+            node = 2 * node + 1 + int(held[feature[0, node]] > threshold[0, node])
+        assert node == place + 31
