@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, StandardScalerModel
 from pyspark.ml.functions import vector_to_array
@@ -86,26 +86,24 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"points": pa.array([batch["x"].flatten().to_numpy().tobytes()], pa.binary())})
 
 
-def _sums(blocks: DataFrame, centers: np.ndarray) -> np.ndarray:
+def _sums(blocks: RDD, centers: np.ndarray) -> np.ndarray:
     """Per centre, the sum of the vectors nearest to it and, last, their number."""
     k, width = centers.shape
     # Of |x - c|^2 only c.c / 2 - x.c differs between centres.
     slopes, offsets = centers.T.copy(), (centers**2).sum(axis=1) / 2
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(part: Iterator[bytes]) -> Iterator[np.ndarray]:
         total = np.zeros((width + 1, k))
-        for batch in batches:
-            for block in batch["points"]:
-                points = np.frombuffer(block.as_buffer()).reshape(-1, width)
-                for i in range(0, len(points), ROWS_AT_ONCE):
-                    x = points[i : i + ROWS_AT_ONCE]
-                    nearest = (x @ slopes - offsets).argmax(axis=1)
-                    total[:width] += [np.bincount(nearest, column, k) for column in x.T]
-                    total[width] += np.bincount(nearest, minlength=k)
-        yield pa.RecordBatch.from_pydict({"sums": pa.array([total.T.tobytes()], pa.binary())})
+        for block in part:
+            points = np.frombuffer(block).reshape(-1, width)
+            for i in range(0, len(points), ROWS_AT_ONCE):
+                x = points[i : i + ROWS_AT_ONCE]
+                nearest = (x @ slopes - offsets).argmax(axis=1)
+                total[:width] += [np.bincount(nearest, column, k) for column in x.T]
+                total[width] += np.bincount(nearest, minlength=k)
+        yield total.T
 
-    parts = blocks.mapInArrow(add, "sums binary").collect()
-    return sum((np.frombuffer(p["sums"]).reshape(k, width + 1) for p in parts), np.zeros((k, width + 1)))
+    return sum(blocks.mapPartitions(add).collect(), np.zeros((k, width + 1)))
 
 
 def moved_centers(
@@ -118,7 +116,8 @@ def moved_centers(
     Takes over the cached ``data``, which it releases once its blocks are cached.
     """
     blocks = data.select(vector_to_array("features").alias("x")).mapInArrow(_points, "points binary")
-    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every round reads all blocks; as plain bytes they reach Python one by one.
+    blocks = blocks.rdd.map(lambda row: bytes(row.points)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sums = _sums(blocks, centers)
         data.unpersist()

@@ -144,3 +144,9 @@ def test_three_heroes_still_give_cluster_numbers(spark, tiny_dir):
     heroes = tables.heroes(spark, tiny_dir).limit(3)
     report = roles.find_hero_roles(tables.matches(spark, tiny_dir), heroes, k=heroes.count(), by_name=False).report
     assert report.columns == ["hero_id", "localized_name", "cluster", "percentage"]
+
+
+def test_each_round_reads_the_blocks_one_by_one(spark):
+    blocks = spark.sparkContext.parallelize([np.full((2, 6), float(n)).tobytes() for n in range(4)], 2)
+    sums = C._sums(blocks, np.array([[0.0] * 6, [3.0] * 6]))
+    assert sums.tolist() == [[2.0] * 6 + [4.0], [10.0] * 6 + [4.0]]
