@@ -79,11 +79,29 @@ def nearest_center(stats: Column, centers: list[list[float]], factors: list[floa
     return F.pandas_udf(nearest, "int")(*[F.get(stats, F.lit(i)) for i in range(len(scale))])
 
 
+def _narrowest(points: np.ndarray) -> np.ndarray:
+    """``points`` in the smallest number type that holds them exactly."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        for kind in (np.int16, np.int32, np.float32):
+            narrow = points.astype(kind)
+            if (narrow == points).all():
+                return narrow
+    return points
+
+
 def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The vectors of each batch as the bytes of one block of doubles."""
+    """The vectors of each batch as the bytes of one block of numbers, with their type."""
     for batch in batches:
         if batch.num_rows:
-            yield pa.RecordBatch.from_pydict({"points": pa.array([batch["x"].flatten().to_numpy().tobytes()], pa.binary())})
+            points = _narrowest(batch["x"].flatten().to_numpy())
+            yield pa.RecordBatch.from_pydict(
+                {"points": pa.array([points.tobytes()], pa.binary()), "kind": [points.dtype.str]}
+            )
+
+
+def _doubles(block: tuple[bytes, str]) -> bytes:
+    points, kind = block
+    return np.frombuffer(points, kind).astype(float).tobytes()
 
 
 def _sums(blocks: RDD, centers: np.ndarray) -> np.ndarray:
@@ -115,9 +133,11 @@ def moved_centers(
     within ``max_iter`` rounds.  A centre without rows stays where it is.
     Takes over the cached ``data``, which it releases once its blocks are cached.
     """
-    blocks = data.select(vector_to_array("features").alias("x")).mapInArrow(_points, "points binary")
-    # Every round reads all blocks; as plain bytes they reach Python one by one.
-    blocks = blocks.rdd.map(lambda row: bytes(row.points)).persist(StorageLevel.MEMORY_AND_DISK)
+    packed = data.select(vector_to_array("features").alias("x")).mapInArrow(_points, "points binary, kind string")
+    # Every round reads all blocks; as plain bytes they reach Python one by one. Moving them takes
+    # longer than the sums, so they are kept narrow and widened in the task that adds them up.
+    packed = packed.rdd.map(lambda row: (bytes(row.points), row.kind)).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = packed.map(_doubles)
     try:
         sums = _sums(blocks, centers)
         data.unpersist()
@@ -133,7 +153,7 @@ def moved_centers(
                 return centers, sums[:, -1], True
         return centers, sums[:, -1], False
     finally:
-        blocks.unpersist()
+        packed.unpersist()
 
 
 def fit_roles(

@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -150,3 +151,12 @@ def test_each_round_reads_the_blocks_one_by_one(spark):
     blocks = spark.sparkContext.parallelize([np.full((2, 6), float(n)).tobytes() for n in range(4)], 2)
     sums = C._sums(blocks, np.array([[0.0] * 6, [3.0] * 6]))
     assert sums.tolist() == [[2.0] * 6 + [4.0], [10.0] * 6 + [4.0]]
+
+
+def test_blocks_hold_their_vectors_exactly_in_few_bytes():
+    whole = np.arange(12.0).reshape(2, 6)
+    for x, width in ((whole, 2), (whole + 70_000, 4), (whole / 2, 4), (whole / 3, 8), (whole + 2.0**40 + 0.5, 8)):
+        (block,) = C._points([pa.RecordBatch.from_pydict({"x": pa.array(x.tolist())})])
+        (row,) = block.to_pylist()
+        assert len(row["points"]) == x.size * width
+        assert C._doubles((row["points"], row["kind"])) == x.tobytes()
