@@ -3,7 +3,8 @@
 Rows are player rows with all six role statistics, as vectors in the order
 kills, assists, deaths, gold per minute, last hits, xp per minute.  MLlib
 draws the random initial centres; each round then adds up the rows of every
-centre over blocks of numbers that stay cached.  Cluster numbers are arbitrary,
+centre over blocks of numbers that stay cached.  Late rounds read only the rows
+near a border between centres.  Cluster numbers are arbitrary,
 so clusters are renamed by centre: ascending gold per minute (ties by the
 other coordinates in vector order).  For three clusters the names are
 support, ganker and carry.
@@ -15,8 +16,9 @@ cluster and each centre is the mean of its rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.mllib.clustering import KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from draftscope.functions.expressions import rounded_percentage
 from draftscope.functions.vectors import dense_vector
@@ -38,8 +41,11 @@ from draftscope.schemas import ROLE_NAMES, ROLE_STATS
 from draftscope.session import durable, settled
 
 GPM = ROLE_STATS.index("gold_per_min")
-# Vectors compared with all centres together.
-ROWS_AT_ONCE = 1024
+# Distances between vectors and centres computed together.
+DISTANCES_AT_ONCE = 100_000
+# Rounds read only the rows near a border once so many steps of the last length
+# come to less than this share of the distance between the closest centres.
+STEPS_AHEAD, BORDER_SHARE = 8, 0.1
 
 
 @dataclass
@@ -90,13 +96,13 @@ def _narrowest(points: np.ndarray) -> np.ndarray:
 
 
 def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The vectors of each batch as the bytes of one block of numbers, with their type."""
+    """The vectors of each batch as the bytes of one block of numbers, with their type and number."""
     for batch in batches:
         if batch.num_rows:
             points = _narrowest(batch["x"].flatten().to_numpy())
-            yield pa.RecordBatch.from_pydict(
-                {"points": pa.array([points.tobytes()], pa.binary()), "kind": [points.dtype.str]}
-            )
+            yield pa.RecordBatch.from_pydict({
+                "points": pa.array([points.tobytes()], pa.binary()), "kind": [points.dtype.str], "vectors": [batch.num_rows]
+            })
 
 
 def _doubles(block: tuple[bytes, str]) -> bytes:
@@ -110,50 +116,112 @@ def _sums(blocks: RDD, centers: np.ndarray) -> np.ndarray:
     # Of |x - c|^2 only c.c / 2 - x.c differs between centres.
     slopes, offsets = centers.T.copy(), (centers**2).sum(axis=1) / 2
 
-    def add(part: Iterator[bytes]) -> Iterator[np.ndarray]:
-        total = np.zeros((width + 1, k))
+    def add_up(part: Iterator[bytes]) -> Iterator[np.ndarray]:
+        total = np.zeros((k, width + 1))
+        at_once = max(1, DISTANCES_AT_ONCE // k)
         for block in part:
             points = np.frombuffer(block).reshape(-1, width)
-            for i in range(0, len(points), ROWS_AT_ONCE):
-                x = points[i : i + ROWS_AT_ONCE]
+            for i in range(0, len(points), at_once):
+                x = points[i : i + at_once]
                 nearest = (x @ slopes - offsets).argmax(axis=1)
-                total[:width] += [np.bincount(nearest, column, k) for column in x.T]
-                total[width] += np.bincount(nearest, minlength=k)
-        yield total.T
+                held = (nearest == np.arange(k)[:, None]).astype(float)
+                total[:, :width] += held @ x
+                total[:, width] += held.sum(axis=1)
+        yield total
 
-    return sum(blocks.mapPartitions(add).collect(), np.zeros((k, width + 1)))
+    return sum(blocks.mapPartitions(add_up).collect(), np.zeros((k, width + 1)))
+
+
+def random_vectors(blocks: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Up to ``k`` different vectors from the ``blocks``, as MLlib's random start draws them.
+
+    The draw looks at no values, so MLlib gets each vector's block and place in it instead.
+    """
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    places = numbered.select("block", F.explode(F.sequence(F.lit(0), F.col("vectors").cast("int") - 1)).alias("place"))
+    places = places.select(F.array(F.col("block").cast("double"), F.col("place").cast("double")).alias("features"))
+    # This solver keeps no copy of the rows while it draws.
+    drawn = KMeans(k=k, seed=seed, maxIter=0, initMode="random", solver="block").fit(places).clusterCenters()
+    found = numbered.where(F.col("block").isin([int(block) for block, _ in drawn])).collect()
+    points = {row.block: np.frombuffer(_doubles((row.points, row.kind))).reshape(row.vectors, -1) for row in found}
+    return np.array(list(dict.fromkeys(tuple(points[int(block)][int(place)].tolist()) for block, place in drawn)))
+
+
+def _undecided(centers: np.ndarray, reach: float) -> Callable[[tuple[bytes, str]], tuple[bytes, str]]:
+    """Keeps a block's vectors that may get another centre while no centre moves further than ``reach``."""
+
+    def keep(block: tuple[bytes, str]) -> tuple[bytes, str]:
+        x = np.frombuffer(_doubles(block)).reshape(-1, centers.shape[1])
+        kept, at_once = [np.zeros(0, bool)], max(1, DISTANCES_AT_ONCE // len(centers))
+        for i in range(0, len(x), at_once):
+            distance = np.sqrt(sum((x[i : i + at_once, j, None] - centers[:, j]) ** 2 for j in range(x.shape[1])))
+            nearest, second = np.partition(distance, 1, axis=1)[:, :2].T
+            kept.append(second - nearest <= 2 * reach)
+        points = np.frombuffer(block[0], block[1]).reshape(x.shape)
+        return points[np.concatenate(kept)].tobytes(), block[1]
+
+    return keep
+
+
+def _longest(moves: np.ndarray) -> float:
+    return float(np.sqrt((moves**2).sum(axis=1)).max())
+
+
+def _closest(centers: np.ndarray) -> float:
+    """The distance between the two closest centres."""
+    return min(np.sqrt(((centers[i + 1 :] - centers[i]) ** 2).sum(axis=1)).min() for i in range(len(centers) - 1))
 
 
 def moved_centers(
-    data: DataFrame, centers: np.ndarray, max_iter: int, tol: float
+    data: DataFrame, start: np.ndarray | Callable[[DataFrame], np.ndarray], max_iter: int, tol: float
 ) -> tuple[np.ndarray, np.ndarray, bool]:
     """Moves each centre to the mean of its rows until none moves by more than ``tol``.
 
+    ``data`` has ``features`` as vectors or arrays.  ``start`` holds the first
+    centres or draws them from the blocks that the rows are packed into.
     Returns the centres, their numbers of rows and whether they came to rest
     within ``max_iter`` rounds.  A centre without rows stays where it is.
-    Takes over the cached ``data``, which it releases once its blocks are cached.
+
+    Once the centres move little, most rows are too far from the border between
+    two centres to change sides.  Their sums are then kept, and the rounds read
+    only the other rows, until a centre has moved far enough to matter.
     """
-    packed = data.select(vector_to_array("features").alias("x")).mapInArrow(_points, "points binary, kind string")
+    plain = isinstance(data.schema["features"].dataType, ArrayType)
+    x = F.col("features") if plain else vector_to_array("features")
+    stored = durable(data.select(x.alias("x")).mapInArrow(_points, "points binary, kind string, vectors bigint"))
     # Every round reads all blocks; as plain bytes they reach Python one by one. Moving them takes
     # longer than the sums, so they are kept narrow and widened in the task that adds them up.
-    packed = packed.rdd.map(lambda row: (bytes(row.points), row.kind)).persist(StorageLevel.MEMORY_AND_DISK)
-    blocks = packed.map(_doubles)
+    packed = stored.rdd.map(lambda row: (bytes(row.points), row.kind)).persist(StorageLevel.MEMORY_AND_DISK)
+    undecided = None  # the rows that late rounds read
     try:
-        sums = _sums(blocks, centers)
-        data.unpersist()
+        centers = start(stored) if callable(start) else start
+        sums = _sums(packed.map(_doubles), centers)
+        stored.unpersist()
         for _ in range(max_iter):
             sizes = sums[:, -1:]
             means = np.where(sizes > 0, sums[:, :-1] * (1 / np.maximum(sizes, 1)), centers)
-            resting = bool((((means - centers) ** 2).sum(axis=1) <= tol**2).all())
-            if resting and (means == centers).all():
+            step = _longest(means - centers)
+            if step <= tol and (means == centers).all():
                 return centers, sums[:, -1], True
+            if undecided and _longest(means - anchor) > reach:
+                undecided.unpersist()
+                undecided = None
+            elif not undecided and len(centers) > 1:
+                # The margin also covers rounding errors in the distances.
+                reach = max(STEPS_AHEAD * step, 1e-6 * np.abs(centers).max())
+                if reach < BORDER_SHARE * _closest(centers):
+                    anchor = centers
+                    undecided = packed.map(_undecided(anchor, reach)).persist(StorageLevel.MEMORY_AND_DISK)
+                    decided = sums - _sums(undecided.map(_doubles), anchor)
             centers = means
-            sums = _sums(blocks, centers)
-            if resting:
+            sums = decided + _sums(undecided.map(_doubles), centers) if undecided else _sums(packed.map(_doubles), centers)
+            if step <= tol:
                 return centers, sums[:, -1], True
         return centers, sums[:, -1], False
     finally:
-        packed.unpersist()
+        for blocks in (stored, packed, undecided):
+            if blocks:
+                blocks.unpersist()
 
 
 def fit_roles(
@@ -173,18 +241,16 @@ def fit_roles(
     otherwise.
     """
     spark = rows.sparkSession
-    scaler_model = None
-    data = rows
+    scaler_model, factors, vectors = None, None, F.col("stats")
     if scale:
         scaler_model = StandardScaler(inputCol="features", outputCol="_scaled", withMean=False, withStd=True).fit(rows)
-        data = scaler_model.transform(rows).drop("features").withColumnRenamed("_scaled", "features")
+        # Like the scaler, a statistic that never varies counts for nothing.
+        factors = [1 / v if v > 0 else 0.0 for v in map(float, scaler_model.std)]
+        vectors = F.array(*[F.get("stats", F.lit(i)) * factor for i, factor in enumerate(factors)])
     # The fit reads only the vectors.
-    data = durable(settled(data, "match_id", "ingested_at", "player_index").select("features"))
-    try:
-        start = KMeans(k=k, seed=seed, maxIter=0, initMode="random", featuresCol="features").fit(data)
-        found, sizes, converged = moved_centers(data, np.array(start.clusterCenters()), max_iter, tol)
-    finally:
-        data.unpersist()
+    data = rows.select("match_id", "ingested_at", "player_index", vectors.alias("features"))
+    data = settled(data, "match_id", "ingested_at", "player_index").select("features")
+    found, sizes, converged = moved_centers(data, partial(random_vectors, k=k, seed=seed), max_iter, tol)
     # Rename by ascending gold per minute, ties by the other coordinates in order.
     order = sorted(range(len(found)), key=lambda i: (found[i, GPM], found[i].tolist()))
     centers, sizes = found[order].tolist(), sizes[order].astype(int).tolist()
@@ -193,8 +259,6 @@ def fit_roles(
     # Assignment is a deterministic function of the centres, so the assigned
     # rows are recomputed from the source on use instead of being cached.
     scored = scaler_model.transform(rows).drop("features").withColumnRenamed("_scaled", "features") if scale else rows
-    # Like the scaler, a statistic that never varies counts for nothing.
-    factors = [1 / v if v > 0 else 0.0 for v in map(float, scaler_model.std)] if scale else None
     assigned = scored.withColumn("cluster", nearest_center(F.col("stats"), centers, factors))
     center_rows = []
     for i, center in enumerate(centers):

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -160,3 +162,35 @@ def test_blocks_hold_their_vectors_exactly_in_few_bytes():
         (row,) = block.to_pylist()
         assert len(row["points"]) == x.size * width
         assert C._doubles((row["points"], row["kind"])) == x.tobytes()
+
+
+def test_late_rounds_read_only_the_rows_near_a_border(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(middle, 90, (4000, 6)).round() for middle in (0, 120, 300)])
+    data = spark.createDataFrame([(r,) for r in x.tolist()], "features array<double>")
+    want = x[:3]
+    while True:
+        near = ((x[:, None] - want) ** 2).sum(-1).argmin(1)
+        means = np.array([x[near == c].mean(0) for c in range(3)])
+        if np.allclose(means, want, rtol=1e-12):
+            break
+        want = means
+    read, sums = [], C._sums
+
+    def counted(blocks, centers):
+        found = sums(blocks, centers)
+        read.append(found[:, -1].sum())
+        return found
+
+    monkeypatch.setattr(C, "_sums", counted)
+    got, sizes, converged = C.moved_centers(data, x[:3], max_iter=200, tol=0.0)
+    assert np.allclose(got, want) and sizes.tolist() == np.bincount(near).tolist() and converged
+    assert read[0] == len(x) and read[-1] < len(x) / 2
+
+
+def test_the_random_start_is_the_one_mllib_draws(spark):
+    x = np.random.default_rng(7).integers(0, 5000, (3000, 6)).astype(float)
+    data = spark.createDataFrame([(r,) for r in x.tolist()], "x array<double>").select(array_to_vector("x").alias("features"))
+    want = KMeans(k=5, seed=3, maxIter=0, initMode="random").fit(data).clusterCenters()
+    got, _, _ = C.moved_centers(data, partial(C.random_vectors, k=5, seed=3), max_iter=0, tol=0.0)
+    assert got.tolist() == np.array(want).tolist()
