@@ -18,7 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,8 @@ from draftscope.session import durable, settled
 GPM = ROLE_STATS.index("gold_per_min")
 # Distances between vectors and centres computed together.
 DISTANCES_AT_ONCE = 100_000
+# Up to so many centres, Spark expressions find the nearest one.
+FEW_CENTERS = 8
 # Rounds read only the rows near a border once so many steps of the last length
 # come to less than this share of the distance between the closest centres.
 STEPS_AHEAD, BORDER_SHARE = 8, 0.1
@@ -76,6 +79,12 @@ def nearest_center(stats: Column, centers: list[list[float]], factors: list[floa
     """
     points = np.array(centers)
     scale = np.ones(points.shape[1]) if factors is None else np.array(factors)
+    if len(centers) <= FEW_CENTERS:
+        # So few distances are computed in place, without a copy of every row for Python.
+        x = [F.get(stats, F.lit(i)) * factor for i, factor in enumerate(scale.tolist())]
+        moves = [[column - value for column, value in zip(x, center)] for center in points.tolist()]
+        distances = F.array(*[reduce(add, [move * move for move in center]) for center in moves])
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
     def nearest(*columns: pd.Series) -> pd.Series:
         x = [column.to_numpy() * factor for column, factor in zip(columns, scale)]

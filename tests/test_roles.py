@@ -194,3 +194,11 @@ def test_the_random_start_is_the_one_mllib_draws(spark):
     want = KMeans(k=5, seed=3, maxIter=0, initMode="random").fit(data).clusterCenters()
     got, _, _ = C.moved_centers(data, partial(C.random_vectors, k=5, seed=3), max_iter=0, tol=0.0)
     assert got.tolist() == np.array(want).tolist()
+
+
+@pytest.mark.parametrize("copies", [1, 5])
+def test_a_tie_goes_to_the_first_of_few_or_many_centres(spark, copies):
+    centers = [[0.0, 0.0], [4.0, 0.0], [0.0, 8.0]] * copies
+    rows = spark.createDataFrame([([2.0, 0.0],), ([3.0, 0.0],), ([0.0, 4.0],), ([1.0, 7.0],)], "stats array<double>")
+    found = rows.select(C.nearest_center(F.col("stats"), centers).alias("n")).collect()
+    assert [r.n for r in found] == [0, 1, 0, 2]
